@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -66,16 +67,31 @@ def ratio(a: str, b: str, autojunk: bool = True) -> int:
     return int(round(100 * _matcher(a, b, autojunk).ratio()))
 
 
+def _overlap_bound(counts: Counter, text: str, total: int) -> float:
+    """Upper bound on ``ratio`` from shared character counts (difflib's quick ratio)."""
+    shared = sum((counts & Counter(text)).values())
+    return 2.0 * shared / (total + len(text)) if total + len(text) else 1.0
+
+
 def partial_ratio(a: str, b: str, autojunk: bool = True) -> int:
     if a == b:
         return 100
     if not a or not b:
         return 0
     shorter, longer = (a, b) if len(a) <= len(b) else (b, a)
+    # One window of the longer text per matching block, each scored once.
+    starts = dict.fromkeys(
+        max(j - i, 0) for i, j, _n in _matcher(shorter, longer, autojunk).get_matching_blocks()
+    )
+    windows = [longer[s : s + len(shorter)] for s in starts]
+    counts = Counter(shorter)
+    bounded = sorted(
+        ((_overlap_bound(counts, w, len(shorter)), w) for w in windows), key=lambda t: -t[0]
+    )
     best = 0.0
-    for i, j, _n in _matcher(shorter, longer, autojunk).get_matching_blocks():
-        start = max(j - i, 0)
-        window = longer[start : start + len(shorter)]
+    for bound, window in bounded:
+        if bound <= best:
+            break  # no later window can score higher than the best so far
         r = _matcher(shorter, window, autojunk).ratio()
         if r > 0.995:
             return 100

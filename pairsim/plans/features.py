@@ -49,7 +49,7 @@ def feature_table(spark: SparkSession, tables: str, distinct_ids: bool = False)
 
 def normalized_complete_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Complete pairs with normalised texts, repeated rows kept."""
-    return normalize_pairs(drop_incomplete(read_pairs(spark, tables)))
+    return normalize_pairs(spread(drop_incomplete(read_pairs(spark, tables))))
 
 
 def build_pair_features(spark: SparkSession, tables: str) -> DataFrame:
