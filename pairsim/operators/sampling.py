@@ -51,7 +51,6 @@ def smallest_per_group(df: DataFrame, hcol: str, order_col: str, quotas: dict, g
     """
     gcol = F.col(group_col) if group_col else F.lit(None)
     state = {g: (0, HASH_SPACE, q) for g, q in quotas.items() if q > 0}  # range [lo, hi) and rows still needed
-    taken_below = {g: 0 for g in state}  # rows selected with h < lo
     done: dict = {}
     while state:
         conds, exprs = [], []
