@@ -174,3 +174,15 @@ def word_share_by_label(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("is_duplicate")
         .agg(F.count(F.lit(1)).alias("pairs"), F.avg("word_share").alias("mean_word_share"))
     )
+
+
+def export_feature_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the 28-column feature table as a headed CSV and read it back typed.
+
+    Normalised texts that are empty come back as empty strings, so no row is
+    lost on the way to training or projection.
+    """
+    feats = feature_table(spark, tables).select(*FEATURE_TABLE_COLUMNS)
+    out = new_run_path(spark, "feature_csv")
+    io.write_csv(feats, out, replace=True)
+    return io.read_csv(spark, out, feats.schema, markers_as_null=False, empty_as_null=False)
