@@ -52,8 +52,8 @@ def test_asymmetry_and_cases():
 
 
 def test_popular_character_rule_switch():
-    a = "ab" * 130
-    b = "ab" * 127 + "x"
+    a = "abcd" * 60
+    b = "x" + "abcd" * 55 + "yz"
     assert fuzzy.ratio(a, b, autojunk=False) > fuzzy.ratio(a, b, autojunk=True)
 
 

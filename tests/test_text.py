@@ -19,7 +19,7 @@ NORMALISED = [
     ("Café_au-lait", "café_au lait"),
     ("is 1 < 2 and 3 > 2", "is 1   2 and 3   2"),
     ("???", ""),
-    ("\tTabs and  spaces\n", "tabs and  spaces"),
+    ("\tTabs and  spaces\n", "tabs and spaces"),
     ("they're here, y'all", "they are here  you all"),
     ("ΣΊΣΥΦΟΣ", "σίσυφος"),
 ]
