@@ -27,6 +27,7 @@ from pairsim.streaming.changes import (
     latest_per_pair,
     read_log,
     run_to_end,
+    stage_batch,
     write_batch,
 )
 
@@ -61,11 +62,12 @@ def _complete(df: DataFrame) -> F.Column:
 
 def _feature_batch(rows: DataFrame) -> DataFrame:
     """Feature rows for live pairs and tombstones (live = false) for the rest."""
-    flagged = rows.withColumn("live", _complete(rows))
-    live = pair_features(normalize_pairs(flagged.where("live").select("id", *FEATURE_TABLE_COLUMNS[1:6])))
-    live = live.select(*FEATURE_TABLE_COLUMNS).withColumn("live", F.lit(True))
-    dead = flagged.where(~F.col("live")).select("id", F.lit(False).alias("live"))
-    return live.unionByName(dead, allowMissingColumns=True)
+    # One projection over every row (no self-union of the micro-batch): dead rows
+    # get NULL features, live rows the real ones.
+    flagged = rows.select("id", *FEATURE_TABLE_COLUMNS[1:6], _complete(rows).alias("live"))
+    scored = pair_features(normalize_pairs(flagged)).select(*FEATURE_TABLE_COLUMNS, "live")
+    values = [c for c in FEATURE_TABLE_COLUMNS if c != "id"]
+    return scored.withColumns({c: F.when(F.col("live"), F.col(c)) for c in values})
 
 
 def _empty_updates(spark: SparkSession) -> DataFrame:
@@ -80,9 +82,7 @@ def stream_pair_features(spark: SparkSession, tables: str, root: str | None = No
     schema = _feature_batch(_empty_updates(spark)).schema
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()  # used by two branches; keep the micro-batch from being recomputed
-        write_batch(_feature_batch(df), log, batch_id)
-        df.unpersist()
+        write_batch(_feature_batch(stage_batch(df, f"{root}/raw", batch_id)), log, batch_id)
 
     latest = latest_per_pair(change_stream(spark, feed_source(tables), max_files_per_trigger))
     run_to_end(latest, f"{root}/checkpoint", batch)
@@ -151,16 +151,15 @@ def stream_score_changes(spark: SparkSession, tables: str, root: str | None = No
 
     def batch(df: DataFrame, batch_id: int) -> None:
         texts_ok = (F.col("op") == "upsert") & ~is_missing_text("question1") & ~is_missing_text("question2")
-        flagged = df.withColumn("live", texts_ok).persist()
-        live = pair_features(normalize_pairs(flagged.where("live").select("id", "changed_at", "question1", "question2")))
-        scored = models.positive_score(model, live, "id").join(live.select("id", "changed_at"), "id")
-        out = scored.select("id", "changed_at", "probability", F.lit(True).alias("live")).unionByName(
-            flagged.where(~F.col("live")).select(
-                "id", "changed_at", F.lit(None).cast("double").alias("probability"), F.lit(False).alias("live")
-            )
-        )
+        # One pass over the batch: every row is scored, and rows that are not
+        # live upserts keep a NULL probability (no self-union of the batch).
+        rows = stage_batch(df, f"{root}/raw", batch_id)
+        flagged = rows.select("id", "changed_at", "question1", "question2", texts_ok.alias("live"))
+        features = pair_features(normalize_pairs(flagged)).na.fill(0, subset=list(FEATURES))
+        scored = models.positive_score(model, features, "id", keep=("changed_at", "live"))
+        out = scored.select("id", "changed_at",
+                            F.when(F.col("live"), F.col("probability")).alias("probability"), "live")
         write_batch(out, log, batch_id)
-        flagged.unpersist()
 
     latest = latest_per_pair(change_stream(spark, feed_source(tables), max_files_per_trigger))
     run_to_end(latest, f"{root}/checkpoint", batch)

@@ -72,6 +72,18 @@ def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
 
+def stage_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's rows to their own folder and read them back.
+
+    Python UDFs then run over a plain Parquet scan instead of the plan of a
+    stateful streaming operator, and a replayed batch overwrites the same
+    folder, so staging stays idempotent.
+    """
+    path = f"{folder}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
     """All batches of a log, with their batch_id; empty when nothing was written."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
