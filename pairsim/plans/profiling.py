@@ -13,6 +13,7 @@ from pairsim.sources import io
 from pairsim.sources.tables import read_pairs, read_table, read_test_pairs
 from pairsim.storage import new_run_path
 from pairsim.functions.text import is_missing_text
+from pairsim.functions.vocab import MISSING_MARKERS
 
 RAW_TABLES = ("question_pairs", "test_pairs", "pair_updates")
 PAIR_COLUMNS = ("id", "qid1", "qid2", "question1", "question2", "is_duplicate")
@@ -277,3 +278,104 @@ def validate_pairs(spark: SparkSession, tables: str) -> DataFrame:
     clean = spark.read.parquet(f"{root}/clean").select("id", F.lit(None).cast("string").alias("reason"))
     quarantine = spark.read.parquet(f"{root}/quarantine").select("id", "reason")
     return clean.unionByName(quarantine)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names. Tests run each one and compare it with the Spark job above.
+
+def _missing_sql(column: str) -> str:
+    """SQL test for a text that is NULL, empty or a missing-value marker."""
+    markers = ", ".join("'" + m.replace("'", "''") + "'" for m in MISSING_MARKERS)
+    return f"({column} IS NULL OR {column} = '' OR {column} IN ({markers}))"
+
+
+_COMPLETE_PAIRS_SQL = (
+    "SELECT * FROM question_pairs WHERE id IS NOT NULL AND qid1 IS NOT NULL AND qid2 IS NOT NULL"
+    f" AND is_duplicate IS NOT NULL AND NOT {_missing_sql('question1')} AND NOT {_missing_sql('question2')}"
+)
+
+TABLE_SHAPE_SQL = """
+SELECT 'question_pairs' AS table_name, count(*) AS rows, 6 AS columns FROM question_pairs
+UNION ALL SELECT 'test_pairs', count(*), 3 FROM test_pairs
+UNION ALL SELECT 'pair_updates', count(*), 10 FROM pair_updates
+"""
+
+_TABLE_COLUMNS = {
+    "question_pairs": (("id", False), ("qid1", False), ("qid2", False), ("question1", True),
+                       ("question2", True), ("is_duplicate", False)),
+    "test_pairs": (("test_id", False), ("question1", True), ("question2", True)),
+    "pair_updates": (("change_id", False), ("id", False), ("op", True), ("qid1", False), ("qid2", False),
+                     ("question1", True), ("question2", True), ("is_duplicate", False),
+                     ("changed_at", False), ("received_at", False)),
+}
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {_missing_sql(c) if text else c + ' IS NULL'}) AS missing FROM {t}"
+    for t, cols in _TABLE_COLUMNS.items()
+    for c, text in cols
+)
+
+DUPLICATE_ROWS_SQL = """
+SELECT 'all' AS column_set, count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM question_pairs) d) AS duplicates
+FROM question_pairs
+UNION ALL
+SELECT 'no_id', count(*),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT qid1, qid2, question1, question2, is_duplicate
+                                         FROM question_pairs) d)
+FROM question_pairs
+"""
+
+CLASS_BALANCE_SQL = f"""
+WITH g AS (SELECT is_duplicate, count(*) AS pairs FROM ({_COMPLETE_PAIRS_SQL}) c GROUP BY is_duplicate)
+SELECT is_duplicate, pairs, 100.0 * pairs / sum(pairs) OVER () AS pct FROM g ORDER BY pairs DESC
+"""
+
+QUESTION_ID_COUNTS_SQL = f"""
+WITH c AS ({_COMPLETE_PAIRS_SQL}),
+bag AS (SELECT qid1 AS qid FROM c UNION ALL SELECT qid2 FROM c),
+g AS (SELECT qid, count(*) AS n FROM bag GROUP BY qid)
+SELECT (SELECT count(*) FROM bag) AS slots, count(*) AS unique_questions,
+       count(*) FILTER (WHERE n > 1) AS repeated_questions, max(n) AS max_occurrences
+FROM g
+"""
+
+PREVIEW_PAIRS_SQL = "SELECT DISTINCT * FROM question_pairs ORDER BY id LIMIT 5"
+
+PAIR_TABLE_PROFILE_SQL = """
+WITH p AS (SELECT * FROM question_pairs),
+bag AS (SELECT qid1 AS qid FROM p UNION ALL SELECT qid2 FROM p),
+g AS (SELECT qid, count(*) AS n FROM bag GROUP BY qid)
+SELECT 'rows' AS metric, count(*) AS value FROM p
+UNION ALL SELECT 'columns', 6
+UNION ALL SELECT 'null_id', count(*) FILTER (WHERE id IS NULL) FROM p
+UNION ALL SELECT 'null_qid1', count(*) FILTER (WHERE qid1 IS NULL) FROM p
+UNION ALL SELECT 'null_qid2', count(*) FILTER (WHERE qid2 IS NULL) FROM p
+UNION ALL SELECT 'null_question1', count(*) FILTER (WHERE question1 IS NULL) FROM p
+UNION ALL SELECT 'null_question2', count(*) FILTER (WHERE question2 IS NULL) FROM p
+UNION ALL SELECT 'null_is_duplicate', count(*) FILTER (WHERE is_duplicate IS NULL) FROM p
+UNION ALL SELECT 'duplicate_rows', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM p) d) FROM p
+UNION ALL SELECT 'label_0', count(*) FILTER (WHERE is_duplicate = 0) FROM p
+UNION ALL SELECT 'label_1', count(*) FILTER (WHERE is_duplicate = 1) FROM p
+UNION ALL SELECT 'label_null', count(*) FILTER (WHERE is_duplicate IS NULL) FROM p
+UNION ALL SELECT 'unique_questions', count(*) FROM g
+UNION ALL SELECT 'repeated_questions', count(*) FILTER (WHERE n > 1) FROM g
+"""
+
+QUESTION_TEXT_CONFLICTS_SQL = """
+WITH slots AS (
+  SELECT qid1 AS qid, question1 AS text FROM question_pairs
+  UNION ALL SELECT qid2, question2 FROM question_pairs
+),
+t AS (SELECT qid, text, count(*) AS n FROM slots WHERE text IS NOT NULL GROUP BY qid, text)
+SELECT qid, count(*) AS texts, CAST(sum(n) AS BIGINT) AS slots, arg_min(text, (-n, text)) AS top_text
+FROM t GROUP BY qid HAVING count(*) >= 2
+"""
+
+CONFLICTING_PAIR_LABELS_SQL = """
+WITH p AS (SELECT DISTINCT id, qid1, qid2, is_duplicate FROM question_pairs WHERE is_duplicate IS NOT NULL)
+SELECT least(qid1, qid2) AS qid_a, greatest(qid1, qid2) AS qid_b, count(*) AS pairs,
+       CAST(sum(is_duplicate) AS BIGINT) AS positives
+FROM p GROUP BY 1, 2 HAVING min(is_duplicate) = 0 AND max(is_duplicate) = 1
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.functions import features as feat
-from pairsim.operators import metrics, models, sampling
+from pairsim.operators import metrics, models, projection, sampling
 from pairsim.operators.neighbors import feature_array, knn_join, knn_votes
 from pairsim.operators.pairs import build_test_features, drop_incomplete, markers_to_null
 from pairsim.plans.features import feature_table
@@ -73,20 +73,13 @@ def split_question_leakage(spark: SparkSession, tables: str) -> DataFrame:
 
 def minmax_scale(df: DataFrame, columns, key: str = "id", keep=()) -> DataFrame:
     """Scale columns to [0, 1] by their min and max; a constant column becomes 0."""
-    stats = df.agg(*[F.min(c).cast("double").alias(f"lo__{c}") for c in columns],
-                   *[F.max(c).cast("double").alias(f"hi__{c}") for c in columns])
-    # One row of statistics: a fixed-size broadcast.
-    joined = df.crossJoin(F.broadcast(stats))
-
-    def scaled(c):
-        lo, hi = F.col(f"lo__{c}"), F.col(f"hi__{c}")
-        return F.when(hi == lo, F.lit(0.0)).otherwise((F.col(c).cast("double") - lo) / (hi - lo)).alias(c)
-
-    return joined.select(key, *keep, *[scaled(c) for c in columns])
+    return projection.minmax_columns(df, columns).select(key, *keep, *columns)
 
 
 def minmax_scale_features(spark: SparkSession, tables: str) -> DataFrame:
-    rows = feature_table(spark, tables, distinct_ids=True)
+    # The scaling reads its input twice (min/max, then the rows), so the
+    # projected feature rows are materialised once instead of scored twice.
+    rows = cut_lineage(feature_table(spark, tables, distinct_ids=True).select("id", *feat.PROJECTION_FEATURES))
     return minmax_scale(rows, feat.PROJECTION_FEATURES)
 
 
