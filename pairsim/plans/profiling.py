@@ -134,8 +134,24 @@ def feature_distribution_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def preview_pairs(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
-    """The first ``n`` distinct raw pairs by id (a top-k, not a full sort)."""
-    return read_pairs(spark, tables).dropDuplicates(["id"]).orderBy("id").limit(n)
+    """The first ``n`` distinct raw pairs by id (a top-k, not a full sort).
+
+    Copies share an id, so the n-th smallest distinct id is found by a top-k
+    over the id column alone, widened until it holds n distinct ids. Only rows
+    at or below that id (a filter pushed into the scan) are then de-duplicated.
+    """
+    pairs = read_pairs(spark, tables)
+    take = n
+    while True:
+        ids = [r[0] for r in pairs.select("id").orderBy("id").limit(take).collect()]
+        distinct = sorted(set(ids))
+        if len(distinct) >= n or len(ids) < take:
+            break
+        take *= 4
+    if not distinct:
+        return pairs.limit(0)
+    cutoff = distinct[min(n, len(distinct)) - 1]
+    return pairs.where(F.col("id") <= cutoff).dropDuplicates(["id"]).orderBy("id").limit(n)
 
 
 def profile_pair_table(spark: SparkSession, tables: str) -> DataFrame:
