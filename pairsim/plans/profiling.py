@@ -11,7 +11,7 @@ from pairsim.operators.pairs import drop_incomplete, normalize_pairs, one_row_pe
 from pairsim.plans.features import feature_table, normalized_complete_pairs
 from pairsim.sources import io
 from pairsim.sources.tables import read_pairs, read_table, read_test_pairs
-from pairsim.storage import new_run_path
+from pairsim.storage import cut_lineage, new_run_path
 from pairsim.functions.text import is_missing_text
 from pairsim.functions.vocab import MISSING_MARKERS
 
@@ -69,22 +69,33 @@ def length_summary(spark: SparkSession, tables: str) -> DataFrame:
     return profile.length_summary(_overlap_table(spark, tables), LENGTH_FEATURES)
 
 
+def _overlap_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """The overlap features, materialised once for the multi-pass histogram and density jobs.
+
+    Those jobs read their input for statistics and again for binning; the
+    numeric table is far smaller than the texts it is computed from.
+    """
+    return cut_lineage(_overlap_table(spark, tables))
+
+
 def feature_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    return profile.auto_histogram(_overlap_table(spark, tables), LENGTH_FEATURES, rule="min_sturges_fd")
+    return profile.auto_histogram(_overlap_numbers(spark, tables), LENGTH_FEATURES, rule="min_sturges_fd")
 
 
 def class_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return profile.auto_histogram(
-        _overlap_table(spark, tables), CLASS_FEATURES, by_label="is_duplicate", cap=50, rule="fd", density=True
+        _overlap_numbers(spark, tables), CLASS_FEATURES, by_label="is_duplicate", cap=50, rule="fd", density=True
     )
 
 
 def class_density(spark: SparkSession, tables: str) -> DataFrame:
-    return profile.class_density(_overlap_table(spark, tables), CLASS_FEATURES)
+    return profile.class_density(_overlap_numbers(spark, tables), CLASS_FEATURES)
 
 
 def feature_pair_grid(spark: SparkSession, tables: str) -> DataFrame:
-    return profile.feature_pair_grid(feature_table(spark, tables), feat.FEATURE_GROUPS)
+    # Materialised once: the grid reads its input for ranges and again for binning.
+    numbers = cut_lineage(feature_table(spark, tables).drop("question1", "question2"))
+    return profile.feature_pair_grid(numbers, feat.FEATURE_GROUPS)
 
 
 def feature_distribution_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,7 +105,9 @@ def feature_distribution_report(spark: SparkSession, tables: str) -> DataFrame:
     per-class densities and the pairwise feature grids. Each row names its
     section, feature(s), label and bin or grid point, with a count or value.
     """
-    feats = feature_table(spark, tables).persist()
+    # Every section reads the numeric features; they are materialised once
+    # (the texts are left out) so that no section recomputes the fuzzy scores.
+    feats = cut_lineage(feature_table(spark, tables).drop("question1", "question2"))
     overlap = feats.select("id", "is_duplicate", *feat.WORD_OVERLAP)
     summary = profile.length_summary(overlap, LENGTH_FEATURES).select(
         F.lit("length_summary").alias("section"),
