@@ -55,7 +55,7 @@ class TokenCounter:
     compiled anew, which costs time but changes no count.
     """
 
-    def __init__(self, tokenizer, max_states: int = 200_000):
+    def __init__(self, tokenizer, max_states: int = 1_000_000):
         self.tokenizer = tokenizer
         self.model = tokenizer.model
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
