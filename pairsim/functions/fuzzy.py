@@ -18,7 +18,7 @@ second text of 200 or more characters (its autojunk rule); ``autojunk=False``
 turns that off.
 
 Scoring is quadratic in text length and has no JVM equivalent, so it runs as
-one Arrow-batched pandas UDF that returns all four scores at once.
+one Arrow-batched pandas UDF that returns the scores asked for at once.
 """
 
 from __future__ import annotations
@@ -40,23 +40,47 @@ ship_with_tasks(sys.modules[__name__])
 _NONWORD = re.compile(r"(?ui)\W")
 _DROP_LATIN1 = {c: None for c in range(128, 256)}
 
-FUZZY_STRUCT = T.StructType(
-    [
-        T.StructField("fuzz_ratio", T.IntegerType()),
-        T.StructField("fuzz_partial_ratio", T.IntegerType()),
-        T.StructField("token_sort_ratio", T.IntegerType()),
-        T.StructField("token_set_ratio", T.IntegerType()),
-    ]
-)
-
-
 def clean(s: str) -> str:
     s = s.translate(_DROP_LATIN1)
     return _NONWORD.sub(" ", s).lower().strip()
 
 
-def _matcher(a: str, b: str, autojunk: bool) -> SequenceMatcher:
-    return SequenceMatcher(None, a, b, autojunk=autojunk)
+def longest_common(a: str, b: str) -> tuple[int, int, int]:
+    """Start in ``a``, start in ``b`` and length of the longest common block, the leftmost on a tie."""
+    start = size = 0
+    for i in range(len(a)):
+        while i + size < len(a) and a[i : i + size + 1] in b:
+            start, size = i, size + 1
+        if i + size >= len(a):
+            break
+    return start, b.find(a[start : start + size]), size
+
+
+def matching_blocks(a: str, b: str, autojunk: bool) -> list[tuple[int, int, int]]:
+    """The blocks that ``difflib`` matches, in any order, with the empty one at the end.
+
+    Substring searches find them many times faster than its tables of positions.
+    Only its rule for popular characters, in second texts of 200 characters or
+    more, needs the original.
+    """
+    if autojunk and len(b) >= 200:
+        return [tuple(m) for m in SequenceMatcher(None, a, b).get_matching_blocks()]
+    blocks, todo = [(len(a), len(b), 0)], [(a, b, 0, 0)]
+    while todo:
+        x, y, i, j = todo.pop()
+        s, t, size = longest_common(x, y)
+        if size:
+            blocks.append((i + s, j + t, size))
+            if s and t:
+                todo.append((x[:s], y[:t], i, j))
+            if s + size < len(x) and t + size < len(y):
+                todo.append((x[s + size :], y[t + size :], i + s + size, j + t + size))
+    return blocks
+
+
+def match_share(a: str, b: str, autojunk: bool) -> float:
+    """Twice the matched characters over the length of both texts."""
+    return 2.0 * sum(size for _, _, size in matching_blocks(a, b, autojunk)) / (len(a) + len(b))
 
 
 def ratio(a: str, b: str, autojunk: bool = True) -> int:
@@ -64,7 +88,7 @@ def ratio(a: str, b: str, autojunk: bool = True) -> int:
         return 100
     if not a or not b:
         return 0
-    return int(round(100 * _matcher(a, b, autojunk).ratio()))
+    return int(round(100 * match_share(a, b, autojunk)))
 
 
 def _overlap_bound(counts: Counter, text: str, total: int) -> float:
@@ -81,7 +105,7 @@ def partial_ratio(a: str, b: str, autojunk: bool = True) -> int:
     shorter, longer = (a, b) if len(a) <= len(b) else (b, a)
     # One window of the longer text per matching block, each scored once.
     starts = dict.fromkeys(
-        max(j - i, 0) for i, j, _n in _matcher(shorter, longer, autojunk).get_matching_blocks()
+        max(j - i, 0) for i, j, _n in matching_blocks(shorter, longer, autojunk)
     )
     windows = [longer[s : s + len(shorter)] for s in starts]
     counts = Counter(shorter)
@@ -92,7 +116,7 @@ def partial_ratio(a: str, b: str, autojunk: bool = True) -> int:
     for bound, window in bounded:
         if bound <= best:
             break  # no later window can score higher than the best so far
-        r = _matcher(shorter, window, autojunk).ratio()
+        r = match_share(shorter, window, autojunk)
         if r > 0.995:
             return 100
         best = max(best, r)
@@ -132,41 +156,29 @@ def token_set_ratio(a: str, b: str, autojunk: bool = True) -> int:
     )
 
 
-def score_pair(a, b, autojunk: bool = True) -> tuple:
-    """All four scores of one pair; a missing text scores 0 everywhere."""
-    if a is None or b is None:
-        return (0, 0, 0, 0)
-    return (
-        qratio(a, b, autojunk),
-        partial_ratio(a, b, autojunk),
-        token_sort_ratio(a, b, autojunk),
-        token_set_ratio(a, b, autojunk),
-    )
+#: The scores by name, in their order in the feature table.
+SCORES = {
+    "fuzz_ratio": qratio,
+    "fuzz_partial_ratio": partial_ratio,
+    "token_sort_ratio": token_sort_ratio,
+    "token_set_ratio": token_set_ratio,
+}
 
 
-def _score_batch(a: pd.Series, b: pd.Series, autojunk: bool) -> pd.DataFrame:
-    seen: dict = {}
-    rows = []
-    for x, y in zip(a.tolist(), b.tolist()):
-        key = (x, y)
-        r = seen.get(key)
-        if r is None:
-            r = score_pair(x, y, autojunk)
-            seen[key] = r
-        rows.append(r)
-    return pd.DataFrame(rows, columns=list(FUZZY_STRUCT.names), dtype="int32")
-
-
-@F.pandas_udf(FUZZY_STRUCT)
-def _fuzzy_autojunk(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-    return _score_batch(a, b, True)
+def score_pair(a, b, autojunk: bool = True, names=tuple(SCORES)) -> tuple:
+    """The named scores of one pair; a missing text scores 0 everywhere."""
+    if a is None or b is None:
+        return (0,) * len(names)
+    return tuple(SCORES[name](a, b, autojunk) for name in names)
 
 
-@F.pandas_udf(FUZZY_STRUCT)
-def _fuzzy_exact(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-    return _score_batch(a, b, False)
+def fuzzy_scores(a: Column, b: Column, autojunk: bool = True, names=tuple(SCORES)) -> Column:
+    """Struct of the named fuzzy scores of two text columns; others are not computed."""
 
+    @F.pandas_udf(T.StructType([T.StructField(name, T.IntegerType()) for name in names]))
+    def scores(left: pd.Series, right: pd.Series) -> pd.DataFrame:
+        pairs = list(zip(left.tolist(), right.tolist()))
+        known = {pair: score_pair(*pair, autojunk, names) for pair in set(pairs)}
+        return pd.DataFrame([known[pair] for pair in pairs], columns=list(names), dtype="int32")
 
-def fuzzy_scores(a: Column, b: Column, autojunk: bool = True) -> Column:
-    """Struct of the four fuzzy scores of two text columns."""
-    return (_fuzzy_autojunk if autojunk else _fuzzy_exact)(a, b)
+    return scores(a, b)

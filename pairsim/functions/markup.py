@@ -9,6 +9,7 @@ the JVM; no Python is involved per row.
 from __future__ import annotations
 
 import html.entities
+import json
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -27,18 +28,14 @@ REPLACEMENT_CHAR = "�"
 
 
 @lru_cache(maxsize=1)
-def _named_references() -> tuple[tuple[str, ...], tuple[str, ...]]:
+def _references_json() -> str:
     """HTML5 named references that end in ';', from the Python standard library."""
-    names = sorted(k for k in html.entities.html5 if k.endswith(";"))
-    return tuple(names), tuple(html.entities.html5[k] for k in names)
+    return json.dumps({name: text for name, text in html.entities.html5.items() if name.endswith(";")})
 
 
 def _reference_map() -> Column:
-    names, values = _named_references()
-    # Built from literal arrays so the optimiser folds it into one map literal.
-    return F.map_from_arrays(
-        F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(v) for v in values])
-    )
+    # One string literal, which the optimiser folds into one map.
+    return F.from_json(F.lit(_references_json()), "map<string,string>")
 
 
 def _code_point_char(cp: Column) -> Column:

@@ -18,18 +18,16 @@ from pairsim.functions.text import is_missing_text, normalize_text, ws_tokens
 TEXT_COLUMNS = ("question1", "question2")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a DataFrame that arrives in too few partitions.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows evenly over all tasks, ahead of costly work on each of them.
 
-    Small inputs often come as a single file with one row group, which would
-    run the expensive per-row work in one task. Inputs that already have
-    enough partitions (every large input) are left alone: no shuffle.
+    Tables often arrive in a few files or row groups, or with most rows in one
+    partition, which would leave that work to few tasks. Texts of pairs are small
+    against the time that their features take.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(shuffled, spark.sparkContext.defaultParallelism))
 
 
 def markers_to_null(df: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
@@ -97,13 +95,13 @@ def build_features(pairs: DataFrame, autojunk: bool = True, corrected: bool = Fa
     normalises to the empty string keeps its row.
     """
     base = drop_incomplete(pairs.select("id", "qid1", "qid2", *TEXT_COLUMNS, "is_duplicate"))
-    return pair_features(spread(normalize_pairs(base)), autojunk=autojunk, corrected=corrected)
+    return pair_features(normalize_pairs(spread(base)), autojunk=autojunk, corrected=corrected)
 
 
 def build_test_features(test_pairs: DataFrame, autojunk: bool = True) -> DataFrame:
     """Unlabelled test pairs to features; rows with a missing text are skipped."""
     base = drop_incomplete(test_pairs.select("test_id", *TEXT_COLUMNS))
-    return pair_features(spread(normalize_pairs(base)), autojunk=autojunk)
+    return pair_features(normalize_pairs(spread(base)), autojunk=autojunk)
 
 
 def one_row_per_id(df: DataFrame, key: str = "id") -> DataFrame:

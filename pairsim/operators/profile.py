@@ -91,10 +91,20 @@ def question_id_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def bin_edge(i: Column, lo: Column, hi: Column, k: Column) -> Column:
+    """The lower edge of bin ``i`` of k equal bins over [lo, hi]."""
+    return lo + (hi - lo) * i / k
+
+
 def _bin_index(v: Column, lo: Column, hi: Column, k: Column) -> Column:
-    """Equal-width bin of ``v`` over [lo, hi] with k bins; the last bin is closed."""
-    idx = F.floor((v - lo) / (hi - lo) * k).cast("int")
-    return F.greatest(F.lit(0), F.least(idx, (k - 1).cast("int")))
+    """Bin of ``v``: bins hold their lower edge, and the last one its upper edge too.
+
+    The quotient can fall just short of an edge, so the bin is checked against the
+    edges as they are reported.
+    """
+    guess = F.floor((v - lo) / (hi - lo) * k)
+    moved = guess + (v >= bin_edge(guess + 1, lo, hi, k)).cast("int") - (v < bin_edge(guess, lo, hi, k)).cast("int")
+    return F.greatest(F.lit(0), F.least(moved, k - 1)).cast("int")
 
 
 def equal_width_histogram(values: DataFrame, value: str, bins: int) -> DataFrame:
@@ -117,13 +127,13 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int) -> DataFrame
     )
     spark = values.sparkSession
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats))
-    width = (F.col("hi") - F.col("lo")) / bins
+    edge = lambda i: bin_edge(i, F.col("lo"), F.col("hi"), k)
     return (
         all_bins.join(binned, "bin", "left")
         .select(
             "bin",
-            (F.col("lo") + F.col("bin") * width).alias("lo"),
-            (F.col("lo") + (F.col("bin") + 1) * width).alias("hi"),
+            edge(F.col("bin")).alias("lo"),
+            edge(F.col("bin") + 1).alias("hi"),
             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         )
         .orderBy("bin")
@@ -202,11 +212,12 @@ def auto_histogram(df: DataFrame, features, by_label: str | None = None, cap: in
     )
     grid = stats.withColumn("bin", F.explode(F.sequence(F.lit(0), F.col("k") - 1)))
     width = (F.col("hi") - F.col("lo")) / F.col("k")
+    edge = lambda i: bin_edge(i, F.col("lo"), F.col("hi"), F.col("k"))
     out = grid.join(binned, keys + ["bin"], "left").select(
         *keys,
         "bin",
-        (F.col("lo") + F.col("bin") * width).alias("lo"),
-        (F.col("lo") + (F.col("bin") + 1) * width).alias("hi"),
+        edge(F.col("bin")).alias("lo"),
+        edge(F.col("bin") + 1).alias("hi"),
         F.coalesce(F.col("cnt"), F.lit(0)).cast("long").alias("n"),
         F.col("n").alias("total"),
         width.alias("width"),

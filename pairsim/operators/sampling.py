@@ -4,26 +4,27 @@ Rows are ranked by a hash of (seed, key): ``md5`` of the text ``seed:key``,
 read as a 60-bit integer, with the key as tie-breaker. The rank does not
 depend on partitioning, so the same seed picks the same rows on any cluster.
 
-Taking exactly the k smallest ranks needs no global sort. A small k is a
-top-k (each partition keeps its own k best). A large k is found by narrowing
-a histogram of hash values: each pass counts rows per bucket of the current
-range (at most 65,536 counts reach the driver), keeps every bucket below the
-k-th row and narrows to the bucket holding it. After two or three passes that
-bucket is small enough to rank directly.
+Taking the k smallest ranks of a group needs no sort of the group. A histogram
+of the leading bits of the hash tells in which bucket the k-th rank lies; only
+that bucket, one of 65,536, is ranked to find it. Rows are then picked by
+comparing their rank with that cut-off, in one pass and without a join.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from pairsim.storage import cut_lineage
 
 HASH_BITS = 60
 HASH_SPACE = 1 << HASH_BITS
-BUCKETS = 1 << 16
-TOP_K_LIMIT = 100_000
-BOUNDARY_ROWS = 200_000
+BUCKET_BITS = 16
 
 
 def hash_rank(seed, *keys: Column | str) -> Column:
@@ -33,112 +34,57 @@ def hash_rank(seed, *keys: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, HASH_BITS // 4), 16, 10).cast("long")
 
 
-def _cum_pick(counts: dict, need: int):
-    """Bucket holding the need-th row (1-based) and the rows before it."""
-    before = 0
-    for b in sorted(counts):
-        if before + counts[b] >= need:
-            return b, before
-        before += counts[b]
-    raise ValueError("not enough rows")
-
+class CutOff(NamedTuple):
+    """The last rank taken, and how many rows of that rank (copies share one)."""
 
-def smallest_per_group(df: DataFrame, hcol: str, order_col: str, quotas: dict, group_col: str | None = None) -> DataFrame:
-    """Rows with the ``quotas[g]`` smallest (hcol, order_col) per group ``g``.
-
-    ``quotas`` maps each group value (or None when ungrouped) to its count.
-    Only bucket counts reach the driver.
-    """
-    gcol = F.col(group_col) if group_col else F.lit(None)
-    state = {g: (0, HASH_SPACE, q) for g, q in quotas.items() if q > 0}  # range [lo, hi) and rows still needed
-    done: dict = {}
-    while state:
-        conds, exprs = [], []
-        for g, (lo, hi, need) in state.items():
-            in_range = (F.col(hcol) >= lo) & (F.col(hcol) < hi)
-            cond = in_range if group_col is None else in_range & (gcol == F.lit(g))
-            width = hi - lo
-            bucket = F.floor((F.col(hcol) - F.lit(lo)).cast("double") / F.lit(width / BUCKETS)).cast("long")
-            conds.append(cond)
-            exprs.append((cond, bucket))
-        any_cond = conds[0]
-        for c in conds[1:]:
-            any_cond = any_cond | c
-        bucket_expr = None
-        for cond, bucket in exprs:
-            bucket_expr = F.when(cond, bucket) if bucket_expr is None else bucket_expr.when(cond, bucket)
-        hist = (
-            df.where(any_cond)
-            .select(gcol.alias("g"), F.least(bucket_expr, F.lit(BUCKETS - 1)).alias("b"))
-            .groupBy("g", "b")
-            .count()
-            .collect()
-        )
-        per_group: dict = {}
-        for r in hist:
-            per_group.setdefault(r["g"], {})[r["b"]] = r["count"]
-        nxt = {}
-        for g, (lo, hi, need) in state.items():
-            counts = per_group.get(g, {})
-            b, before = _cum_pick(counts, need)
-            blo, bhi = _bucket_edges(lo, hi, b)
-            if counts[b] <= BOUNDARY_ROWS or bhi - blo <= 1:
-                done[g] = (blo, bhi, need - before)
-            else:
-                nxt[g] = (blo, bhi, need - before)
-        state = nxt
-    parts = []
-    for g, (lo, hi, need) in done.items():
-        gc = F.lit(True) if group_col is None else (gcol == F.lit(g))
-        below = df.where(gc & (F.col(hcol) < lo))
-        boundary = df.where(gc & (F.col(hcol) >= lo) & (F.col(hcol) < hi))
-        # The boundary holds at most BOUNDARY_ROWS rows: a bounded ranking.
-        w = Window.orderBy(hcol, order_col)
-        picked = boundary.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= need).drop("__rn")
-        parts.append(below.unionByName(picked))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _bucket_edges(lo: int, hi: int, b: int) -> tuple[int, int]:
-    """Exact [start, end) of bucket b as computed by the bucket expression.
-
-    The expression is floor((h - lo) / (width / BUCKETS)) in doubles, capped
-    at the last bucket; the edges are found by searching integer h.
-    """
-    width = hi - lo
-    step = width / BUCKETS
+    rank: int
+    key: object
+    copies: int
 
-    def bucket_of(h: int) -> int:
-        return min(math.floor(float(h - lo) / step), BUCKETS - 1)
 
-    def first_h_with_bucket_at_least(t: int) -> int:
-        a, z = lo, hi  # bucket_of is monotone on [lo, hi)
-        while a < z:
-            m = (a + z) // 2
-            if bucket_of(m) >= t:
-                z = m
-            else:
-                a = m + 1
-        return a
+def cut_offs(ranked: DataFrame, groups: list[str], quotas: Callable[[dict], dict], key: str) -> dict[tuple, CutOff]:
+    """For each group, where its quota of smallest (``_rank``, key) ends.
 
-    start = lo if b == 0 else first_h_with_bucket_at_least(b)
-    end = hi if b == BUCKETS - 1 else first_h_with_bucket_at_least(b + 1)
-    return start, end
+    ``quotas`` turns the groups' row counts into their quotas. Groups with a quota
+    of 0 or of all rows have no cut-off. Only the counts and the cut-offs reach the
+    driver, a row for each group.
+    """
+    bucket = F.shiftright("_rank", HASH_BITS - BUCKET_BITS).alias("_bucket")
+    counts = ranked.groupBy(*groups, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    counts = cut_lineage(counts)
+    sizes = {tuple(r)[:-1]: r["_n"] for r in counts.groupBy(*groups).agg(F.sum("_n").alias("_n")).collect()}
+    wanted = {g: q for g, q in quotas(sizes).items() if 0 < q < sizes[g]}
+    if not wanted:
+        return {}
+    spark = ranked.sparkSession
+    fields = [ranked.schema[g] for g in groups]
+    needs = spark.createDataFrame([(*g, q) for g, q in wanted.items()], StructType([*fields, StructField("_need", LongType())]))
+    so_far = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_bucket"))
+    edge = counts.withColumn("_end", so_far).join(F.broadcast(needs), groups) if groups else counts.withColumn("_end", so_far).crossJoin(F.broadcast(needs))
+    edge = edge.where((F.col("_end") >= F.col("_need")) & (F.col("_end") - F.col("_n") < F.col("_need")))
+    edge = edge.select(*groups, "_bucket", (F.col("_need") - F.col("_end") + F.col("_n")).alias("_need"))
+    last = ranked.select(*groups, bucket, "_rank", key).join(F.broadcast(edge), [*groups, "_bucket"])
+    order = Window.partitionBy(*groups, "_bucket").orderBy("_rank", key)
+    last = last.withColumn("_place", F.row_number().over(order)).withColumn("_first", F.rank().over(order))
+    found = last.where("_place = _need").select(*groups, "_rank", key, (F.col("_need") - F.col("_first") + 1).alias("_copies"))
+    return {tuple(r)[:-3]: CutOff(*tuple(r)[-3:]) for r in found.collect()}
+
+
+def before(cut: CutOff, key: str) -> Column:
+    """Whether a row ranks before a cut-off."""
+    return (F.col("_rank") < cut.rank) | ((F.col("_rank") == cut.rank) & (F.col(key) < F.lit(cut.key)))
 
 
 def exact_sample(df: DataFrame, k: int, seed, key: str = "id") -> DataFrame:
     """Exactly ``k`` rows (or all, if fewer) with the smallest hash ranks."""
-    h = "__h"
-    ranked = df.withColumn(h, hash_rank(seed, key))
     if k <= 0:
         return df.limit(0)
-    if k <= TOP_K_LIMIT:
-        # Planned as a top-k: each partition keeps k rows, one task merges them.
-        return ranked.orderBy(h, key).limit(k).drop(h)
-    return smallest_per_group(ranked, h, key, {None: k}).drop(h)
+    ranked = df.withColumn("_rank", hash_rank(seed, key))
+    cut = cut_offs(ranked.select("_rank", key), [], lambda sizes: {g: k for g in sizes}, key).get(())
+    if cut is None:
+        return df
+    same = (F.col("_rank") == cut.rank) & (F.col(key) == F.lit(cut.key))
+    return ranked.where(before(cut, key)).unionAll(ranked.where(same).limit(cut.copies)).drop("_rank")
 
 
 def sample_fraction(df: DataFrame, fraction: float, seed, key: str = "id") -> DataFrame:
@@ -179,34 +125,35 @@ def stratified_splits(
     seed=0,
     key: str = "id",
     label: str = "is_duplicate",
+    only: Iterable[int] | None = None,
 ) -> DataFrame:
     """Independent stratified train/test splits: (split_id, key, is_test, label).
 
     Each split's test set has ceil(test_share * n) rows, shared over classes
     by largest remainder, and takes the smallest hash ranks of
     (seed, split_id, key) within each class. Splits are drawn independently,
-    so test sets may overlap.
+    so test sets may overlap. Keys must be unique. ``only`` names the splits to
+    build, if not all are needed.
     """
-    rows = df.select(key, label)
-    class_counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
-    n = sum(class_counts.values())
-    total = math.ceil(test_share * n - 1e-9)
-    quotas = largest_remainder_quotas(total, class_counts)
-    exploded = rows.select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))).alias("split_id"), key, label
-    ).withColumn("__h", hash_rank(seed, F.col("split_id"), F.col(key)))
-    exploded = exploded.withColumn("__g", F.concat_ws(":", F.col("split_id").cast("string"), F.col(label).cast("string")))
-    group_quotas = {f"{s}:{c}": q for s in range(n_splits) for c, q in quotas.items()}
-    tests = smallest_per_group(exploded, "__h", key, group_quotas, group_col="__g").select(
-        "split_id", key, F.lit(True).alias("is_test")
-    )
-    return (
-        exploded.select("split_id", key, label)
-        .join(tests, ["split_id", key], "left")
-        .select(
-            F.col("split_id").cast("int").alias("split_id"),
-            key,
-            F.coalesce(F.col("is_test"), F.lit(False)).alias("is_test"),
-            F.col(label).alias("label"),
-        )
-    )
+    splits = sorted(range(n_splits) if only is None else only)
+
+    def quotas(sizes: dict) -> dict:
+        wanted = {}
+        for split in splits:
+            classes = {c: n for (s, c), n in sizes.items() if s == split}
+            total = math.ceil(test_share * sum(classes.values()) - 1e-9)
+            wanted |= {(split, c): q for c, q in largest_remainder_quotas(total, classes).items()} if classes else {}
+        whole.update({g for g, q in wanted.items() if q == sizes[g]})
+        return wanted
+
+    whole: set = set()
+    ranked = df.select(F.explode(F.array(*[F.lit(s) for s in splits])).alias("split_id"), key, F.col(label).alias("label"))
+    ranked = ranked.withColumn("_rank", hash_rank(seed, "split_id", key))
+    cuts = cut_offs(ranked, ["split_id", "label"], quotas, key)
+    is_test = F.lit(False)
+    for split, value in [*cuts, *whole]:
+        here = (F.col("split_id") == split) & (F.col("label") == F.lit(value))
+        cut = cuts.get((split, value))
+        last = F.lit(True) if cut is None else before(cut, key) | ((F.col("_rank") == cut.rank) & (F.col(key) == F.lit(cut.key)))
+        is_test = is_test | (here & last)
+    return ranked.select("split_id", key, is_test.alias("is_test"), "label")

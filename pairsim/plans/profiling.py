@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairsim.functions import features as feat
 from pairsim.operators import profile
-from pairsim.operators.pairs import drop_incomplete, normalize_pairs, one_row_per_id
+from pairsim.operators.pairs import drop_incomplete, normalize_pairs, one_row_per_id, spread
 from pairsim.plans.features import feature_table, normalized_complete_pairs
 from pairsim.sources import io
 from pairsim.sources.tables import read_pairs, read_table, read_test_pairs
@@ -116,8 +116,8 @@ def feature_distribution_report(spark: SparkSession, tables: str) -> DataFrame:
         F.lit(None).cast("int").alias("label"),
         F.lit(None).cast("int").alias("bin"),
         F.lit(None).cast("int").alias("bin_y"),
-        F.lit(None).cast("double").alias("lo"),
-        F.lit(None).cast("double").alias("hi"),
+        F.col("min").cast("double").alias("lo"),
+        F.col("max").cast("double").alias("hi"),
         F.col("mean").cast("double").alias("value"),
         F.lit(None).cast("long").alias("n"),
     )
@@ -149,22 +149,12 @@ def feature_distribution_report(spark: SparkSession, tables: str) -> DataFrame:
 def preview_pairs(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
     """The first ``n`` distinct raw pairs by id (a top-k, not a full sort).
 
-    Copies share an id, so the n-th smallest distinct id is found by a top-k
-    over the id column alone, widened until it holds n distinct ids. Only rows
-    at or below that id (a filter pushed into the scan) are then de-duplicated.
+    Copies share an id, so the smallest distinct ids are found in the id column
+    alone. Only their rows (a filter pushed into the scan) are then read whole.
     """
     pairs = read_pairs(spark, tables)
-    take = n
-    while True:
-        ids = [r[0] for r in pairs.select("id").orderBy("id").limit(take).collect()]
-        distinct = sorted(set(ids))
-        if len(distinct) >= n or len(ids) < take:
-            break
-        take *= 4
-    if not distinct:
-        return pairs.limit(0)
-    cutoff = distinct[min(n, len(distinct)) - 1]
-    return pairs.where(F.col("id") <= cutoff).dropDuplicates(["id"]).orderBy("id").limit(n)
+    first = [r[0] for r in pairs.select("id").distinct().orderBy("id").limit(n).collect()]
+    return one_row_per_id(pairs.where(F.col("id").isin(first))).orderBy("id")
 
 
 def profile_pair_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -226,24 +216,18 @@ def conflicting_pair_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def train_test_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """Test pairs whose normalised texts equal a labelled pair's, in either order."""
-    labelled = normalize_pairs(
-        drop_incomplete(one_row_per_id(read_pairs(spark, tables)))
-    ).select("id", "is_duplicate", "question1", "question2")
-    test = normalize_pairs(drop_incomplete(read_test_pairs(spark, tables))).select("test_id", "question1", "question2")
-    straight = test.join(labelled, ["question1", "question2"])
-    swapped = test.join(
-        labelled.select(
-            "id", "is_duplicate", F.col("question2").alias("question1"), F.col("question1").alias("question2")
-        ),
-        ["question1", "question2"],
-    )
-    matches = straight.select("test_id", "id", "is_duplicate").unionByName(
-        swapped.select("test_id", "id", "is_duplicate")
-    ).distinct()
-    return matches.groupBy("test_id").agg(
+    """Test pairs whose normalised texts equal a labelled pair's, in either order.
+
+    Labelled pairs are counted per unordered pair of texts first, so each test pair
+    meets one row at most, however often its texts were labelled.
+    """
+    texts = [F.least("question1", "question2").alias("text_a"), F.greatest("question1", "question2").alias("text_b")]
+    labelled = normalize_pairs(spread(drop_incomplete(one_row_per_id(read_pairs(spark, tables)))))
+    known = labelled.groupBy(*texts).agg(
         F.count(F.lit(1)).alias("matches"), F.count_if(F.col("is_duplicate") == 1).alias("positives")
     )
+    test = normalize_pairs(spread(drop_incomplete(read_test_pairs(spark, tables)))).select("test_id", *texts)
+    return test.join(known, ["text_a", "text_b"]).select("test_id", "matches", "positives")
 
 
 def approx_unique_questions(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:

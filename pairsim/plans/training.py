@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.functions import features as feat
+from pairsim.functions.fuzzy import fuzzy_scores
 from pairsim.operators import metrics, models, projection, sampling
 from pairsim.operators.neighbors import feature_array, knn_join, knn_votes, lsh_knn_join
-from pairsim.operators.pairs import build_test_features, drop_incomplete, markers_to_null
-from pairsim.plans.features import feature_table
+from pairsim.operators.pairs import build_features, build_test_features, drop_incomplete, markers_to_null, one_row_per_id
+from pairsim.plans.features import feature_table, normalized_complete_pairs
 from pairsim.sources.tables import read_pairs, read_table, read_test_pairs
 from pairsim.storage import cut_lineage, new_run_path
 
@@ -38,36 +39,51 @@ def sample_fraction(spark: SparkSession, tables: str, fraction: float = 0.1, see
     return sampling.sample_fraction(read_pairs(spark, tables), fraction, seed)
 
 
+def complete_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """The pairs that have feature rows, one per pair id, with their raw texts."""
+    return drop_incomplete(one_row_per_id(read_pairs(spark, tables)))
+
+
+def sampled_pairs(spark: SparkSession, tables: str, size: int, seed: int) -> DataFrame:
+    """A sample of the complete pairs; it depends on ids alone, so no feature is computed for other pairs."""
+    return sampling.exact_sample(complete_pairs(spark, tables), size, seed)
+
+
 def sample_rows(spark: SparkSession, tables: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """A seeded sample of min(size, n) feature rows, one per pair id."""
-    rows = feature_table(spark, tables, distinct_ids=True)
-    return sampling.exact_sample(rows, size, seed)
+    return build_features(sampled_pairs(spark, tables, size, seed))
 
 
 def stratified_splits(spark: SparkSession, tables: str, n_splits: int = 5, test_share: float = 0.2,
                       seed: int = SPLIT_SEED) -> DataFrame:
     # Splits need only ids and labels, so no text feature is computed.
-    rows = drop_incomplete(read_pairs(spark, tables)).dropDuplicates(["id"]).select("id", "is_duplicate")
+    rows = complete_pairs(spark, tables).select("id", "is_duplicate")
     return sampling.stratified_splits(rows, n_splits, test_share, seed)
 
 
 def split_question_leakage(spark: SparkSession, tables: str) -> DataFrame:
     """Per split: test rows, and test rows sharing a question id with that split's training rows."""
-    complete = drop_incomplete(read_pairs(spark, tables)).dropDuplicates(["id"])
+    complete = complete_pairs(spark, tables)
     splits = sampling.stratified_splits(complete.select("id", "is_duplicate"), 5, 0.2, SPLIT_SEED)
-    with_q = splits.join(complete.select("id", "qid1", "qid2"), "id")
-    train_q = (
-        with_q.where(~F.col("is_test"))
-        .select("split_id", F.explode(F.array("qid1", "qid2")).alias("qid"))
-        .distinct()
-    )
-    test = with_q.where(F.col("is_test"))
-    test_q = test.select("split_id", "id", F.explode(F.array("qid1", "qid2")).alias("qid"))
-    leaked = test_q.join(train_q, ["split_id", "qid"], "left_semi").select("split_id", "id").distinct()
-    totals = test.groupBy("split_id").agg(F.count(F.lit(1)).alias("test_rows"))
-    leaks = leaked.groupBy("split_id").agg(F.count(F.lit(1)).alias("leaked_rows"))
-    return totals.join(leaks, "split_id", "left").select(
-        "split_id", "test_rows", F.coalesce(F.col("leaked_rows"), F.lit(0)).alias("leaked_rows")
+    return question_leakage(splits.join(complete.select("id", "qid1", "qid2"), "id"))
+
+
+def question_leakage(rows: DataFrame) -> DataFrame:
+    """Leaked test rows per split of (split_id, id, is_test, qid1, qid2).
+
+    Pairs are first grouped by their two questions, then each question learns once
+    per split whether training rows hold it; a question with very many pairs
+    is one row in that lookup, whatever their number.
+    """
+    rows = cut_lineage(rows)
+    kinds = rows.where("is_test").groupBy("split_id", "qid1", "qid2").agg(F.count(F.lit(1)).alias("n"))
+    trained = rows.where(~F.col("is_test")).select("split_id", F.explode(F.array("qid1", "qid2")).alias("qid")).distinct()
+    for side in ("qid1", "qid2"):
+        seen = trained.select("split_id", F.col("qid").alias(side), F.lit(True).alias(f"seen_{side}"))
+        kinds = kinds.join(seen, ["split_id", side], "left")
+    leaked = F.coalesce("seen_qid1", "seen_qid2", F.lit(False))
+    return kinds.groupBy("split_id").agg(
+        F.sum("n").alias("test_rows"), F.sum(F.when(leaked, F.col("n")).otherwise(0)).alias("leaked_rows")
     )
 
 
@@ -85,10 +101,9 @@ def minmax_scale_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def binary_metrics(spark: SparkSession, tables: str, threshold: int = 80) -> DataFrame:
     """Metrics of the rule 'token_set_ratio >= threshold' against is_duplicate."""
-    rows = feature_table(spark, tables)
-    pred = rows.select(
-        F.col("is_duplicate").alias("label"), (F.col("token_set_ratio") >= threshold).cast("int").alias("prediction")
-    )
+    pairs = normalized_complete_pairs(spark, tables)
+    score = fuzzy_scores(F.col("question1"), F.col("question2"), names=("token_set_ratio",))["token_set_ratio"]
+    pred = pairs.select(F.col("is_duplicate").alias("label"), (score >= threshold).cast("int").alias("prediction"))
     return metrics.binary_metrics(pred).select("tp", "fp", "fn", "tn", "error", "accuracy", "precision", "recall", "f1")
 
 
@@ -242,7 +257,8 @@ def _report(m: DataFrame) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, tables: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """Mean held-out metrics per model over five stratified splits of a seeded sample."""
-    rows = cut_lineage(sampling.exact_sample(training_rows(spark, tables), size, SAMPLE_SEED))
+    sample = build_features(sampled_pairs(spark, tables, size, SAMPLE_SEED))
+    rows = cut_lineage(sample.withColumn("label", F.col("is_duplicate")))
     splits = sampling.stratified_splits(rows.select("id", "is_duplicate"), 5, 0.2, SPLIT_SEED)
     pred = evaluate_models(rows, splits, new_run_path(spark, "compare_classifiers"))
     per_split = _metric_table(pred, ["split_id", "Model"])
@@ -254,9 +270,7 @@ def compare_classifiers(spark: SparkSession, tables: str, size: int = SAMPLE_SIZ
 
 def _split0(spark: SparkSession, tables: str):
     rows = training_rows(spark, tables)
-    splits = sampling.stratified_splits(rows.select("id", "is_duplicate"), 5, 0.2, SPLIT_SEED).where(
-        F.col("split_id") == 0
-    )
+    splits = sampling.stratified_splits(rows.select("id", "is_duplicate"), 5, 0.2, SPLIT_SEED, only=[0])
     return rows, splits
 
 

@@ -1,7 +1,9 @@
+import random
 from difflib import SequenceMatcher
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pairsim.functions import fuzzy
 
@@ -66,3 +68,31 @@ def test_udf_single_python_step(spark):
     plan = pair_features(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert pair_features(df).select(F.col("fuzz_ratio")).first()[0] == fuzzy.qratio("a b", "a c")
+
+
+def test_blocks_equal_difflib():
+    rng = random.Random(1)
+    for _ in range(3000):
+        alphabet = "ab" if rng.random() < 0.3 else "abcdefg hijk é"
+        a, b = ("".join(rng.choices(alphabet, k=rng.randint(0, 60))) for _ in range(2))
+        want = SequenceMatcher(None, a, b, autojunk=False)
+        shifts = {j - i for i, j, _ in want.get_matching_blocks()}
+        assert {j - i for i, j, _ in fuzzy.matching_blocks(a, b, True)} == shifts
+        assert not a + b or fuzzy.match_share(a, b, True) == want.ratio()
+
+
+def test_scores_equal_difflib_on_stored_pairs(spark, tables):
+    """The first two scores of every complete pair, by the original matcher."""
+    from pairsim.operators.pairs import drop_incomplete, normalize_pairs
+
+    pairs = normalize_pairs(drop_incomplete(spark.read.parquet(f"{tables}/question_pairs.parquet"))).select("question1", "question2").distinct()
+    for a, b in pairs.collect():
+        x, y = fuzzy.clean(a), fuzzy.clean(b)
+        want = 0 if not x or not y else 100 if x == y else round(100 * SequenceMatcher(None, x, y).ratio())
+        assert fuzzy.qratio(a, b) == want
+
+
+def test_only_named_scores_are_computed(spark):
+    df = spark.createDataFrame([("a b", "b a"), (None, "b")], "a string, b string")
+    got = df.select(fuzzy.fuzzy_scores(F.col("a"), F.col("b"), names=("token_set_ratio",)).alias("s")).select("s.*").collect()
+    assert [tuple(r) for r in got] == [(100,), (0,)]

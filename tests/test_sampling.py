@@ -23,14 +23,14 @@ def test_same_seed_any_partitioning(spark):
     assert a == b and len(a) == 150 and a != c
 
 
-def test_histogram_search_matches_sorting(spark, monkeypatch):
+@pytest.mark.parametrize("bits", [1, 4, 16])
+@pytest.mark.parametrize("size", [1, 1234, 2999, 3000, 5000])
+def test_cut_off_matches_sorting(spark, monkeypatch, bits, size):
     df = _rows(spark, 3000)
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 10)
-    monkeypatch.setattr(sampling, "BOUNDARY_ROWS", 50)
-    monkeypatch.setattr(sampling, "BUCKETS", 16)
-    got = {r.id for r in sampling.exact_sample(df, 1234, seed=3).collect()}
-    ranked = df.withColumn("h", sampling.hash_rank(3, "id")).orderBy("h", "id").limit(1234)
-    assert got == {r.id for r in ranked.collect()}
+    monkeypatch.setattr(sampling, "BUCKET_BITS", bits)
+    got = [r.id for r in sampling.exact_sample(df, size, seed=3).collect()]
+    ranked = df.withColumn("h", sampling.hash_rank(3, "id")).orderBy("h", "id").limit(size)
+    assert sorted(got) == sorted(r.id for r in ranked.collect())
 
 
 def test_copies_count_as_rows(spark):
