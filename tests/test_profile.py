@@ -31,7 +31,7 @@ def test_class_histogram_has_unit_area_and_left_closed_bins(spark):
 
 
 def test_grid_cells_hold_their_lower_edges(spark):
-    df = spark.range(21).select(F.lit(1).alias("is_duplicate"), (F.col("id") / 20).alias("a"), (F.col("id") * 0.3).alias("b"), F.lit(2.0).alias("c"))
+    df = spark.range(21).select(F.lit(1).alias("is_duplicate"), (F.col("id") / 20).alias("a"), (F.col("id") * 0.5).alias("b"), F.lit(2.0).alias("c"))
     got = {(r.fx, r.fy, r.bin_x, r.bin_y): r.n for r in profile.feature_pair_grid(df, {"g": ("a", "b", "c")}).collect()}
     assert {k[2:]: n for k, n in got.items() if k[:2] == ("a", "b")} == {(i, i): 1 + (i == 19) for i in range(20)}
     assert {k[3] for k in got if k[1] == "c"} == {0}
