@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.llm.encoding import share_tokenizer, tokenizer_path, worker_encoder
-from pairsim.llm.tables import kept, number_within, read
+from pairsim.llm.tables import number_within, read
+from pairsim.storage import kept
 from pairsim.udfs import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsim.llm.tables import kept, number_within, read
+from pairsim.llm.tables import number_within, read
+from pairsim.storage import kept
 
 SIZES = ("size", "words", "rows")
 #: Groups of at least this part of a shard are placed alone; there are so many bundles to a shard.

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.llm.batches import in_slices
-from pairsim.llm.components import connected_components
-from pairsim.llm.tables import kept, read
+from pairsim.operators.components import connected_components
+from pairsim.llm.tables import read
+from pairsim.storage import kept
 from pairsim.udfs import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
