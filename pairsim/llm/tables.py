@@ -1,29 +1,15 @@
-"""Reading input tables, keeping intermediate ones and numbering rows."""
+"""Reading input tables and numbering rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairsim.storage import new_run_path
-
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can reach, and a lost
-    executor costs no more than the tasks it was running.
-    """
-    spark = df.sparkSession
-    path = new_run_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def number_within(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, whatever the group's size.
 

@@ -6,7 +6,6 @@ import re
 import pytest
 from xxhash import xxh64_intdigest
 
-from pairsim.llm.components import connected_components
 from pairsim.llm.decontamination import find_benchmark_passages, without_benchmark_passages
 from pairsim.llm.simhash import close_pairs, near_duplicates, without_near_duplicates
 
@@ -72,15 +71,6 @@ def test_close_pairs_are_all_found(spark):
     assert sorted(map(tuple, got)) == sorted((a, b) for a in signed for b in signed if a < b and near(a, b))
 
 
-def test_components_of_chains_stars_and_nulls(spark):
-    chain = [(i, i + 1) for i in range(1, 40)]
-    star = [(100, 100 + i) for i in range(1, 60)]
-    links = spark.createDataFrame([*chain, *star, (7, 7), (None, 3), (5, 4), (5, 4)], "a long, b long")
-    got = {r.node: r.component for r in connected_components(links).collect()}
-    assert got == {i: 1 for i in range(1, 41)} | {100 + i: 100 for i in range(60)}
-    assert connected_components(links.limit(0)).count() == 0
-
-
 def slow_passages(text, items):
     """Number of words, hit words and items, by comparing every window."""
     words = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
