@@ -59,5 +59,5 @@ def test_rows_of_one_file_are_normalised_in_many_tasks(spark, tables):
 
 def test_a_sample_is_drawn_before_any_feature_is_computed(spark, tables):
     plan = training.sample_rows(spark, tables, 100)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("ArrowEvalPython") < plan.index("_rank"), "plans list the last step first"
+    assert plan.index("ArrowEvalPython") < plan.index("md5"), "plans list the last step first"
     assert training.sample_rows(spark, tables, 100).count() == 100
