@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -310,3 +310,48 @@ def feature_pair_grid(df: DataFrame, groups: dict, label: str = "is_duplicate",
                 )
     cells = binned.select("label", F.explode(F.array(*pairs)).alias("p")).select("p.fx", "p.fy", "label", "p.bin_x", "p.bin_y")
     return cells.groupBy("fx", "fy", "label", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("n"))
+
+
+def rank_features(df: DataFrame, features, label: str = "is_duplicate") -> DataFrame:
+    """How well each feature alone tells label 1 from label 0, with its best cut-off.
+
+    Rows are first reduced to counts per distinct value. ``auc`` is the share of
+    pairs of a row of each label in which label 1 has the larger value, equal ones
+    counting half. ``cut`` is the smallest value for which "at least cut" has the
+    highest F1.
+    """
+    values = long_format(df, features, keep=[label]).groupBy("feature", "value").agg(
+        F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")
+    )
+    up = Window.partitionBy("feature").orderBy("value")
+    whole = Window.partitionBy("feature")
+    sums = values.select(
+        "*",
+        F.sum("ones").over(up).alias("ones_to"),
+        F.sum("zeros").over(up).alias("zeros_to"),
+        F.sum("ones").over(whole).alias("all_ones"),
+        F.sum("zeros").over(whole).alias("all_zeros"),
+    )
+    hits = F.col("all_ones") - F.col("ones_to") + F.col("ones")
+    claimed = hits + F.col("all_zeros") - F.col("zeros_to") + F.col("zeros")
+    f1 = F.coalesce(2 * hits / F.nullif(claimed + F.col("all_ones"), F.lit(0)), F.lit(0.0))
+    wins = F.col("ones") * (F.col("zeros_to") - F.col("zeros") / 2)
+    best = sums.withColumn("f1", f1).groupBy("feature").agg(
+        F.coalesce(F.sum(wins) / F.nullif(F.first("all_ones") * F.first("all_zeros"), F.lit(0)), F.lit(0.5)).alias("auc"),
+        F.max(F.struct("f1", (-F.col("value")).alias("order"))).alias("best"),
+    )
+    # One row per feature.
+    rank = F.row_number().over(Window.orderBy(F.desc(F.abs(F.col("auc") - 0.5)), "feature"))
+    return best.select("feature", rank.alias("rank"), "auc", (F.lit(0.0) - F.col("best.order")).alias("cut"), "best.f1")
+
+
+def feature_drift(left: DataFrame, right: DataFrame, features) -> DataFrame:
+    """Per feature, both means and the largest difference of the two distribution functions."""
+    values = long_format(left, features).withColumn("is_left", F.lit(1)).unionByName(long_format(right, features).withColumn("is_left", F.lit(0)))
+    counts = values.groupBy("feature", "value").agg(F.sum("is_left").alias("l"), F.sum(1 - F.col("is_left")).alias("r"))
+    up, whole = Window.partitionBy("feature").orderBy("value"), Window.partitionBy("feature")
+    share = lambda side: F.sum(side).over(up) / F.nullif(F.sum(side).over(whole), F.lit(0))
+    mean = lambda side: F.sum(F.col("value") * F.col(side)) / F.nullif(F.sum(side), F.lit(0))
+    return counts.withColumn("gap", F.abs(share("l") - share("r"))).groupBy("feature").agg(
+        mean("l").alias("left_mean"), mean("r").alias("right_mean"), F.max("gap").alias("ks")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairsim.functions import features as feat
 from pairsim.operators import profile
-from pairsim.operators.pairs import drop_incomplete, normalize_pairs, one_row_per_id, spread
+from pairsim.operators.pairs import build_test_features, drop_incomplete, normalize_pairs, one_row_per_id, spread
 from pairsim.plans.features import feature_table, normalized_complete_pairs
 from pairsim.sources import io
 from pairsim.sources.tables import read_pairs, read_table, read_test_pairs
@@ -230,6 +230,18 @@ def train_test_overlap(spark: SparkSession, tables: str) -> DataFrame:
     return test.join(known, ["text_a", "text_b"]).select("test_id", "matches", "positives")
 
 
+def rank_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The 22 features by how well each alone tells duplicates from other pairs."""
+    return profile.rank_features(feature_table(spark, tables, distinct_ids=True), feat.FEATURES)
+
+
+def train_test_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the unlabelled test pairs look like the labelled ones, feature by feature."""
+    labelled = feature_table(spark, tables, distinct_ids=True)
+    drift = profile.feature_drift(labelled, build_test_features(read_test_pairs(spark, tables)), feat.FEATURES)
+    return drift.select("feature", F.col("left_mean").alias("train_mean"), F.col("right_mean").alias("test_mean"), "ks")
+
+
 def approx_unique_questions(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct question ids (relative s.d. ``rsd``)."""
     ids = profile.question_ids(read_pairs(spark, tables).select("qid1", "qid2"))

@@ -8,6 +8,7 @@ materialised rows instead of recomputing text features.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pairsim.operators.neighbors import feature_array, knn_join, knn_votes, lsh_
 from pairsim.operators.pairs import build_features, build_test_features, drop_incomplete, markers_to_null, one_row_per_id
 from pairsim.plans.features import feature_table, normalized_complete_pairs
 from pairsim.sources.tables import read_pairs, read_table, read_test_pairs
-from pairsim.storage import cut_lineage, new_run_path
+from pairsim.storage import cut_lineage, kept, new_run_path
 
 FEATURES = feat.FEATURES
 SPLIT_SEED = 0
@@ -118,6 +119,21 @@ def knn_neighbors(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return knn_join(queries, refs, k, "test_id", "id")
 
 
+def knn_neighbors_scaled(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The k nearest labelled pairs when every feature spans [0, 1] over the labelled pairs."""
+    refs, queries = training_rows(spark, tables), _test_rows(spark, tables)
+    spans = refs.agg(*[F.struct(F.min(f).cast("double"), F.max(f).cast("double")).alias(f) for f in FEATURES]).first()
+    if spans[0][0] is None:
+        spans = {f: (0.0, 0.0) for f in FEATURES}
+
+    def scaled(f: str):
+        low, high = spans[f]
+        return F.lit(0.0) if high == low else (F.col(f) - F.lit(low)) / F.lit(high - low)
+
+    x = F.array(*[scaled(f) for f in FEATURES]).alias("x")
+    return knn_join(queries.select("test_id", x), refs.select("id", x), k, "test_id", "id", decimals=9)
+
+
 def approx_knn_lsh(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Approximate k nearest labelled pairs per test pair, by random-projection LSH.
 
@@ -356,6 +372,30 @@ def save_and_reload_models(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def find_label_errors(spark: SparkSession, tables: str, folds: int = 5, seed: int = 0) -> DataFrame:
+    """Pairs whose label a classifier strongly doubts that was not trained on them.
+
+    Pairs with the same two texts, in either order, share a fold. The suspect pairs
+    are written with their texts for review.
+    """
+    rows = training_rows(spark, tables)
+    fold = F.pmod(sampling.hash_rank(seed, F.least("question1", "question2"), F.greatest("question1", "question2")), F.lit(folds))
+    rows = cut_lineage(rows.withColumn("fold", fold.cast("int")))
+    scored = []
+    for number in range(folds):
+        train, own = rows.where(F.col("fold") != number), rows.where(F.col("fold") == number)
+        if train.select("label").distinct().count() == 2:
+            model = models.duplicate_scorer(FEATURES).fit(train)
+            scored.append(models.positive_score(model, own, "id", keep=("fold", "label", "question1", "question2")))
+        else:
+            share = train.agg(F.coalesce(F.avg(F.col("label").cast("double")), F.lit(0.5))).first()[0]
+            scored.append(own.select("id", "fold", "label", "question1", "question2", F.lit(share).alias("probability")))
+    every = reduce(DataFrame.unionByName, scored)
+    judged = kept(every.withColumn("suspect", F.abs(F.col("label") - F.col("probability")) > 0.9), "judged_labels")
+    kept(judged.where("suspect"), "suspect_labels")
+    return judged.select("id", "fold", "label", "probability", "suspect")
+
+
 def predict_test_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Probability of duplicate for every test pair, from a forest trained on all labelled pairs.
 
