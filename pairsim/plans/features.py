@@ -52,11 +52,15 @@ def normalized_complete_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return normalize_pairs(spread(drop_incomplete(read_pairs(spark, tables))))
 
 
-def build_pair_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the 28-column feature table to a fresh folder and return it read back."""
-    out = new_run_path(spark, "feature_table")
-    io.write_parquet(feature_table(spark, tables), out, replace=True)
-    return spark.read.parquet(out)
+def build_pair_features(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Write the 28-column feature table and return it read back.
+
+    At a given ``path`` the new table takes the place of the earlier one: readers
+    follow ``io.latest_version``. Earlier versions stay until someone removes them.
+    """
+    path = path or new_run_path(spark, "feature_table")
+    io.write_parquet(feature_table(spark, tables), io.new_version(path))
+    return spark.read.parquet(io.latest_version(spark, path))
 
 
 def test_pair_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -176,13 +180,13 @@ def word_share_by_label(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def export_feature_table(spark: SparkSession, tables: str) -> DataFrame:
+def export_feature_table(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Write the 28-column feature table as a headed CSV and read it back typed.
 
     Normalised texts that are empty come back as empty strings, so no row is
     lost on the way to training or projection.
     """
     feats = feature_table(spark, tables).select(*FEATURE_TABLE_COLUMNS)
-    out = new_run_path(spark, "feature_csv")
-    io.write_csv(feats, out, replace=True)
-    return io.read_csv(spark, out, feats.schema, markers_as_null=False, empty_as_null=False)
+    path = path or new_run_path(spark, "feature_csv")
+    io.write_csv(feats, io.new_version(path))
+    return io.read_csv(spark, io.latest_version(spark, path), feats.schema, markers_as_null=False, empty_as_null=False)

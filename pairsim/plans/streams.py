@@ -19,7 +19,7 @@ from pairsim.operators.pairs import normalize_pairs, one_row_per_id, pair_featur
 from pairsim.plans.features import FEATURE_TABLE_COLUMNS
 from pairsim.plans.training import FEATURES, training_rows
 from pairsim.sources.tables import UPDATES_SCHEMA, read_pairs
-from pairsim.storage import new_run_path
+from pairsim.storage import exists, new_run_path
 from pairsim.streaming.changes import (
     change_stream,
     current_rows,
@@ -141,12 +141,10 @@ def stream_score_changes(spark: SparkSession, tables: str, root: str | None = No
     """
     root = root or new_run_path(spark, "stream_score_changes")
     model_path = f"{root}/model"
-    try:
-        model = PipelineModel.load(model_path)
-    except Exception:
+    if not exists(spark, model_path):
         rows = training_rows(spark, tables)
-        models.duplicate_scorer(FEATURES).fit(models.fit_partitions(rows, rows.count())).write().save(model_path)
-        model = PipelineModel.load(model_path)
+        models.duplicate_scorer(FEATURES).fit(models.fit_partitions(rows)).write().save(model_path)
+    model = PipelineModel.load(model_path)
     log = f"{root}/scores"
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -178,60 +176,80 @@ COUNT_LOG = T.StructType(
 CARRY_LOG = T.StructType([T.StructField("max_changed_at", T.TimestampType())])
 
 
+def utc_hour(at: str) -> F.Column:
+    """The start of a time's hour in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(at) / 3600) * 3600)
+
+
+def in_arrival_parts(rows: DataFrame) -> DataFrame:
+    """Deal changes into ranges of their order of arrival, numbered in ``part``.
+
+    Ranges are cut by time and change id, so even a backfill that arrives at one
+    moment is spread over many tasks. The rows must be written before ``part`` is used.
+    """
+    return rows.repartitionByRange("received_at", "change_id").withColumn("part", F.spark_partition_id())
+
+
 def lateness_flags(rows: DataFrame, carry_in, hours: int = WATERMARK_HOURS) -> DataFrame:
     """Flag changes arriving more than ``hours`` behind the largest earlier change time.
 
     "Earlier" is arrival order (received_at, then change_id), including all
-    previous batches through ``carry_in``. The running maximum is a two-level
-    scan: per arrival hour inside the batch, plus the maxima of all earlier
-    hours (one small row per hour), so no single task sees the whole batch.
+    previous batches through ``carry_in``. The running maximum is taken within each
+    part of the order, and over the maxima of the parts before it.
     """
-    hour = F.date_trunc("hour", "received_at")
-    r = rows.withColumn("arr_hour", hour)
-    per_hour = r.groupBy("arr_hour").agg(F.max("changed_at").alias("hmax"))
-    before = per_hour.withColumn(
-        "before_hour", F.max("hmax").over(Window.orderBy("arr_hour").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("arr_hour", "before_hour")
-    w = Window.partitionBy("arr_hour").orderBy("received_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("within", F.max("changed_at").over(w)).join(F.broadcast(before), "arr_hour")
-    prior = F.greatest(F.lit(carry_in).cast("timestamp"), F.col("before_hour"), F.col("within"))
-    late = F.coalesce(F.col("changed_at") < prior - F.expr(f"INTERVAL {hours} HOURS"), F.lit(False))
-    return r.withColumn("late", late)
+    earlier = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.groupBy("part").agg(F.max("changed_at").alias("top"))
+    tops = tops.select("part", F.max("top").over(earlier("part")).alias("before_part"))
+    within = Window.partitionBy("part").orderBy("received_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per part.
+    joined = rows.withColumn("within", F.max("changed_at").over(within)).join(F.broadcast(tops), "part")
+    prior = F.greatest(F.lit(carry_in).cast("timestamp"), F.col("before_part"), F.col("within"))
+    return joined.withColumn("late", F.coalesce(F.col("changed_at") < prior - F.expr(f"INTERVAL {hours} HOURS"), F.lit(False)))
+
+
+def window_sums(log: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("long").alias(c) for c in ("upserts", "deletes", "dropped_late")]
+    return log.groupBy("window_start").agg(*sums)
 
 
 def stream_hourly_changes(spark: SparkSession, tables: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upserts and deletes per hour of change time, with a six-hour watermark.
+    """Upserts and deletes per hour of change time, with changes over six hours late set apart.
 
     Lateness is decided row by row in arrival order against the largest
-    change time seen before, so the counts do not depend on batch cuts.
+    change time seen before, so the counts do not depend on batch cuts. A window's
+    counts are written once, when no further change can be in time for it; windows
+    still open at the end of the feed are added from the running counts.
     """
     root = root or new_run_path(spark, "stream_hourly_changes")
-    counts_log, carry_log = f"{root}/counts", f"{root}/carry"
+    counts_log, carry_log, closed_log = f"{root}/counts", f"{root}/carry", f"{root}/closed"
+    # The change time from which on a window is closed.
+    closes = F.col("window_start") + F.expr(f"INTERVAL {WATERMARK_HOURS + 1} HOURS")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        prev = read_log(spark, carry_log, CARRY_LOG).where(F.col("batch_id") < batch_id)
-        carry_in = prev.agg(F.max("max_changed_at")).first()[0]
-        rows = df.select("change_id", "op", "changed_at", "received_at").persist()
-        flagged = lateness_flags(rows, carry_in)
-        window = F.date_trunc("hour", "changed_at").alias("window_start")
-        counts = flagged.groupBy(window).agg(
+        before = read_log(spark, carry_log, CARRY_LOG).where(F.col("batch_id") < batch_id)
+        carry_in = before.agg(F.max("max_changed_at")).first()[0]
+        rows = stage_batch(in_arrival_parts(df.select("change_id", "op", "changed_at", "received_at")), f"{root}/arrivals", batch_id)
+        counts = lateness_flags(rows, carry_in).groupBy(utc_hour("changed_at").alias("window_start")).agg(
             F.count_if(~F.col("late") & (F.col("op") == "upsert")).alias("upserts"),
             F.count_if(~F.col("late") & (F.col("op") == "delete")).alias("deletes"),
             F.count_if(F.col("late")).alias("dropped_late"),
         )
         write_batch(counts, counts_log, batch_id)
-        carry = rows.agg(F.max("changed_at").alias("m")).select(
-            F.greatest(F.col("m"), F.lit(carry_in).cast("timestamp")).alias("max_changed_at")
-        )
-        write_batch(carry, carry_log, batch_id)
-        rows.unpersist()
+        newest = rows.agg(F.max("changed_at")).first()[0]
+        carry = max((t for t in (carry_in, newest) if t is not None), default=None)
+        write_batch(spark.createDataFrame([(carry,)], CARRY_LOG), carry_log, batch_id)
+        closing = closes <= F.lit(carry).cast("timestamp")
+        if carry_in is not None:
+            closing = closing & (closes > F.lit(carry_in).cast("timestamp"))
+        so_far = read_log(spark, counts_log, COUNT_LOG).where(F.col("batch_id") <= batch_id)
+        write_batch(window_sums(so_far.where(closing)).withColumn("dropped_late", F.lit(0).cast("long")), closed_log, batch_id)
 
     stream = change_stream(spark, feed_source(tables), max_files_per_trigger).dropDuplicates(["change_id"])
     run_to_end(stream, f"{root}/checkpoint", batch, output_mode="append")
-    log = read_log(spark, counts_log, COUNT_LOG)
-    return log.groupBy("window_start").agg(
-        F.sum("upserts").cast("long").alias("upserts"),
-        F.sum("deletes").cast("long").alias("deletes"),
-        F.sum("dropped_late").cast("long").alias("dropped_late"),
-    )
+    closed = read_log(spark, closed_log, COUNT_LOG).drop("batch_id")
+    counts = read_log(spark, counts_log, COUNT_LOG).drop("batch_id")
+    is_closed = closed.select("window_start").distinct()
+    still_open = counts.join(is_closed, "window_start", "left_anti")
+    late = counts.join(is_closed, "window_start", "left_semi").withColumns({c: F.lit(0).cast("long") for c in ("upserts", "deletes")})
+    return window_sums(closed.unionByName(still_open).unionByName(late))

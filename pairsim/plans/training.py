@@ -179,71 +179,90 @@ def _spark_pipelines(train: DataFrame, n_train: int) -> dict:
     }
 
 
+def _fit(pipe, name: str, train: DataFrame) -> PipelineModel:
+    if name == "RandomForest":
+        train = models.fit_partitions(sampling.exact_sample(train, models.FOREST_ROWS, SAMPLE_SEED))
+    return pipe.fit(train)
+
+
+def _load(spark: SparkSession, path: str) -> PipelineModel:
+    return PipelineModel.read().session(spark).load(path)
+
+
+def _neighbor_predictions(queries: DataFrame, refs: DataFrame, ks=(1, 5, 10)) -> DataFrame:
+    """(split_id, Model, id, prediction) of the kNN models, by one search for the largest k."""
+    nn = knn_join(queries, refs, max(ks), "id", "id", within="split_id")
+    votes = knn_votes(nn, refs, "id", "id", "label", ks=ks, within="split_id")
+    return votes.select("split_id", F.concat(F.lit("KNN-"), F.col("k").cast("string")).alias("Model"), "id", "prediction")
+
+
+def saved_predictions(spark: SparkSession, root: str, test: DataFrame, splits) -> DataFrame:
+    """Predictions for (split_id, id, features) by the models saved under ``root``, each loaded from its own path."""
+    x = feature_array(FEATURES).alias("x")
+    outputs = []
+    for s in splits:
+        own = test.where(F.col("split_id") == s)
+        for name in models.MODEL_NAMES:
+            path = f"{root}/split={s}/{name}"
+            if name in models.KNN_KS:
+                refs = spark.read.parquet(path).withColumn("split_id", F.lit(s))
+                outputs.append(_neighbor_predictions(own.select("split_id", "id", x), refs, (models.KNN_KS[name],)))
+            else:
+                scored = models.predictions(_load(spark, path), own)
+                outputs.append(scored.select(F.lit(s).alias("split_id"), F.lit(name).alias("Model"), "id", "prediction"))
+    return reduce(DataFrame.unionByName, outputs)
+
+
 def evaluate_models(rows: DataFrame, splits: DataFrame, model_root: str | None = None, reload: bool = False,
                     split_ids=None, workers: int = 6) -> DataFrame:
     """Held-out predictions of all six models on each split: (split_id, Model, id, label, prediction).
 
     The three Spark models of every split are fitted as independent
     distributed jobs, submitted concurrently from a few driver threads. With
-    ``model_root`` each is saved under its own path per split, and with
-    ``reload`` the held-out rows are scored by the model loaded back. The
-    kNN models of all splits are answered by one blocked join restricted to
+    ``model_root`` all six are saved under their own path per split, and with
+    ``reload`` the held-out rows are scored by the models loaded back. Otherwise
+    the kNN models of all splits are answered by one search restricted to
     each split's training rows.
     """
     spark = rows.sparkSession
     data = cut_lineage(splits.select("split_id", "id", "is_test").join(rows, "id"))
-    ids = split_ids if split_ids is not None else [r[0] for r in data.select("split_id").distinct().collect()]
+    ids = sorted(split_ids if split_ids is not None else [r[0] for r in data.select("split_id").distinct().collect()])
+    test = data.where("is_test")
+    x = feature_array(FEATURES).alias("x")
+    refs = data.where(~F.col("is_test")).select("split_id", "id", "label", x)
     tasks, trains = [], []
-    for s in sorted(ids):
-        raw = data.where((F.col("split_id") == s) & ~F.col("is_test"))
-        n_train = raw.count()
-        train = models.fit_partitions(raw, n_train).persist()
+    for s in ids:
+        train = models.fit_partitions(data.where((F.col("split_id") == s) & ~F.col("is_test"))).persist()
         trains.append(train)
-        for name, pipe in _spark_pipelines(train, n_train).items():
-            tasks.append((s, name, pipe, train))
+        tasks += [(s, name, pipe, train) for name, pipe in _spark_pipelines(train, train.count()).items()]
+        if model_root:
+            for name in models.KNN_KS:
+                refs.where(F.col("split_id") == s).drop("split_id").write.parquet(f"{model_root}/split={s}/{name}")
 
     def fit_one(task):
         s, name, pipe, train = task
-        model = pipe.fit(train)
+        model = _fit(pipe, name, train)
         if model_root:
-            path = f"{model_root}/split={s}/{name}"
-            model.write().save(path)
-            if reload:
-                model = PipelineModel.load(path)
+            model.write().save(f"{model_root}/split={s}/{name}")
         return s, name, model
 
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        fitted = list(pool.map(fit_one, tasks))
-    outputs = []
-    for s, name, model in fitted:
-        test = data.where((F.col("split_id") == s) & F.col("is_test"))
-        outputs.append(
-            models.predictions(model, test).select(F.lit(s).alias("split_id"), F.lit(name).alias("Model"), "id", "prediction")
-        )
-    x = feature_array(FEATURES)
-    refs = data.where(~F.col("is_test")).select("split_id", "id", "label", x.alias("x"))
-    queries = data.where(F.col("is_test")).select("split_id", "id", x.alias("x"))
-    if model_root:
-        for s in sorted(ids):
-            refs.where(F.col("split_id") == s).write.parquet(f"{model_root}/split={s}/KNN")
-        if reload:
-            refs = spark.read.parquet(*[f"{model_root}/split={s}/KNN" for s in sorted(ids)]).withColumn(
-                "split_id", F.col("split_id")
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+            fitted = list(pool.map(fit_one, tasks))
+    finally:
+        for train in trains:
+            train.unpersist()
+    if model_root and reload:
+        pred = saved_predictions(spark, model_root, test, ids)
+    else:
+        outputs = [
+            models.predictions(model, test.where(F.col("split_id") == s)).select(
+                F.lit(s).alias("split_id"), F.lit(name).alias("Model"), "id", "prediction"
             )
-    nn = knn_join(queries, refs, 10, "id", "id", within="split_id")
-    votes = knn_votes(nn, refs, "id", "id", "label", within="split_id")
-    outputs.append(
-        votes.select("split_id", F.concat(F.lit("KNN-"), F.col("k").cast("string")).alias("Model"), "id", "prediction")
-    )
-    pred = outputs[0]
-    for o in outputs[1:]:
-        pred = pred.unionByName(o)
-    labels = data.where(F.col("is_test")).select("split_id", "id", "label")
-    # Materialise before the cached training rows are released.
-    result = cut_lineage(pred.join(labels, ["split_id", "id"]))
-    for t in trains:
-        t.unpersist()
-    return result
+            for s, name, model in fitted
+        ]
+        pred = reduce(DataFrame.unionByName, [*outputs, _neighbor_predictions(test.select("split_id", "id", x), refs)])
+    return cut_lineage(pred.join(test.select("split_id", "id", "label"), ["split_id", "id"]))
 
 
 def _metric_table(pred: DataFrame, group_cols) -> DataFrame:
@@ -307,15 +326,16 @@ def _single_model(spark: SparkSession, tables: str, name: str) -> DataFrame:
     rows, splits = _split0(spark, tables)
     data = cut_lineage(splits.select("id", "is_test").join(rows, "id"))
     test = data.where(F.col("is_test"))
-    n_train, n_test = data.where(~F.col("is_test")).count(), test.count()
-    train = models.fit_partitions(data.where(~F.col("is_test")), n_train).persist()
+    train = models.fit_partitions(data.where(~F.col("is_test"))).persist()
+    n_train, n_test = train.count(), test.count()
     if name == "SVM-Linear":
         pipe = models.linear_svm(FEATURES, n_train)
     elif name == "SVM-RBF":
         pipe = models.rbf_svm(FEATURES, n_train, models.rbf_gamma(train, FEATURES))
     else:
         pipe = models.random_forest(FEATURES)
-    model = pipe.fit(train)
+    model = _fit(pipe, name, train)
+    train.unpersist()
     model.write().save(new_run_path(spark, name))
     pred = models.predictions(model, test).join(test.select("id", "label"), "id")
     m = metrics.binary_metrics(pred)
@@ -346,30 +366,20 @@ def save_and_reload_models(spark: SparkSession, tables: str) -> DataFrame:
     """Fit six models on split 0, save, reload in a new session and compare predictions."""
     rows, splits = _split0(spark, tables)
     root = new_run_path(spark, "save_and_reload")
-    fitted = evaluate_models(rows, splits, root, split_ids=[0])
+    fitted = evaluate_models(rows, splits, f"{root}/models", split_ids=[0])
+    # The new session knows nothing of this one but the files.
+    splits.where("is_test").select("split_id", "id").join(rows, "id").write.parquet(f"{root}/test")
+    fitted.write.parquet(f"{root}/fitted")
     fresh = spark.newSession()
-    data = splits.select("id", "is_test").join(rows, "id")
-    test = data.where(F.col("is_test"))
-    reloaded = []
-    for name in ("SVM-Linear", "SVM-RBF", "RandomForest"):
-        model = PipelineModel.load(f"{root}/split=0/{name}")
-        reloaded.append(models.predictions(model, test).select(F.lit(name).alias("Model"), "id", "prediction"))
-    refs = fresh.read.parquet(f"{root}/split=0/KNN")
-    queries = test.select("id", feature_array(FEATURES).alias("x"))
-    nn = knn_join(queries, refs, 10, "id", "id")
-    votes = knn_votes(nn, refs, "id", "id", "label")
-    reloaded.append(
-        votes.select(F.concat(F.lit("KNN-"), F.col("k").cast("string")).alias("Model"), "id", "prediction")
-    )
-    again = reloaded[0]
-    for r in reloaded[1:]:
-        again = again.unionByName(r)
-    both = fitted.select("Model", "id", F.col("prediction").alias("p1")).join(
-        again.withColumnRenamed("prediction", "p2"), ["Model", "id"], "left"
+    again = saved_predictions(fresh, f"{root}/models", fresh.read.parquet(f"{root}/test"), [0])
+    both = fresh.read.parquet(f"{root}/fitted").select("Model", "id", F.col("prediction").alias("before")).join(
+        again.select("Model", "id", F.col("prediction").alias("after")), ["Model", "id"], "left"
     )
-    return both.groupBy("Model").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("p1") == F.col("p2")).alias("agree")
+    agreement = both.groupBy("Model").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("before") == F.col("after")).alias("agree")
     )
+    agreement.write.parquet(f"{root}/agreement")
+    return spark.read.parquet(f"{root}/agreement")
 
 
 def find_label_errors(spark: SparkSession, tables: str, folds: int = 5, seed: int = 0) -> DataFrame:
@@ -402,7 +412,7 @@ def predict_test_pairs(spark: SparkSession, tables: str) -> DataFrame:
     Test pairs with a missing text get the training share of label 1.
     """
     rows = training_rows(spark, tables)
-    model = models.random_forest(FEATURES).fit(models.fit_partitions(rows, rows.count()))
+    model = _fit(models.random_forest(FEATURES), "RandomForest", rows)
     model.write().save(new_run_path(spark, "predict_test_pairs"))
     prior = rows.agg(F.avg(F.col("label").cast("double")).alias("prior"))
     test = read_test_pairs(spark, tables)

@@ -8,8 +8,13 @@ pieces:
   seen change ids are a streaming deduplication. Both live in the state store
   under the query's checkpoint folder.
 * Idempotent sinks: every micro-batch writes its rows into its own
-  ``batch_id=N`` folder, replacing it, so a batch replayed after a failure
-  writes the same folder again instead of adding rows twice.
+  ``batch_id=N`` folder. A batch replayed after a failure adds a newer attempt
+  there, and readers take the latest attempt only, so no row counts twice.
+
+State for all change ids and pairs is held in executor memory by Spark's default
+store. For long feeds set ``spark.sql.streaming.stateStore.providerClass`` to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``,
+which keeps it on disk.
 
 The current table is read from the batch log by taking, per pair id, the row
 of the latest batch. Because the winner of each pair is chosen by change time
@@ -19,6 +24,7 @@ cut into batches.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +33,7 @@ from pyspark.sql import types as T
 
 from pairsim.operators.changes import PAIR_VALUE_COLUMNS, change_order
 from pairsim.sources.tables import UPDATES_SCHEMA
+from pairsim.storage import exists
 
 CHANGE_COLUMNS = ("change_id", "op", *PAIR_VALUE_COLUMNS, "changed_at", "received_at")
 
@@ -68,31 +75,33 @@ def run_to_end(
 
 
 def write_batch(df: DataFrame, log: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+    """Write one micro-batch to a folder of its own.
+
+    A batch that is replayed after a failure writes another attempt, and only the
+    latest one counts; nothing is overwritten.
+    """
+    df.write.parquet(f"{log}/batch_id={batch_id}/attempt={time.time_ns()}")
 
 
 def stage_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch's rows to their own folder and read them back.
+    """Write a micro-batch's rows to a folder of their own and read them back.
 
-    Python UDFs then run over a plain Parquet scan instead of the plan of a
-    stateful streaming operator, and a replayed batch overwrites the same
-    folder, so staging stays idempotent.
+    Later steps then run over a plain Parquet scan instead of the plan of a
+    stateful streaming operator.
     """
-    path = f"{folder}/batch_id={batch_id}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    path = f"{folder}/batch_id={batch_id}/attempt={time.time_ns()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame:
-    """All batches of a log, with their batch_id; empty when nothing was written."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).option("basePath", log).parquet(f"{log}/batch_id=*")
-    except Exception as err:  # a log without any batch folder yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    """The latest attempt of every batch of a log, with its batch_id; empty when nothing was written."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())])
+    if not exists(spark, log):
+        return spark.createDataFrame([], full).drop("attempt")
+    rows = spark.read.schema(full).parquet(log)
+    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(latest), ["batch_id", "attempt"]).select(*schema.names, "batch_id")
 
 
 def current_rows(log_rows: DataFrame, key: str = "id") -> DataFrame:
