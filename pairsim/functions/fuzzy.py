@@ -47,11 +47,13 @@ def clean(s: str) -> str:
 
 def longest_common(a: str, b: str) -> tuple[int, int, int]:
     """Start in ``a``, start in ``b`` and length of the longest common block, the leftmost on a tie."""
-    start = size = 0
-    for i in range(len(a)):
-        while i + size < len(a) and a[i : i + size + 1] in b:
-            start, size = i, size + 1
-        if i + size >= len(a):
+    start, size, length = 0, 0, len(a)
+    for i in range(length):
+        end = i + size + 1
+        while end <= length and a[i:end] in b:
+            start, end = i, end + 1
+        size = end - i - 1
+        if end > length:
             break
     return start, b.find(a[start : start + size]), size
 
@@ -61,7 +63,7 @@ def matching_blocks(a: str, b: str, autojunk: bool) -> list[tuple[int, int, int]
 
     Substring searches find them many times faster than its tables of positions.
     Only its rule for popular characters, in second texts of 200 characters or
-    more, needs the original.
+    more, needs ``difflib`` itself.
     """
     if autojunk and len(b) >= 200:
         return [tuple(m) for m in SequenceMatcher(None, a, b).get_matching_blocks()]

@@ -82,7 +82,7 @@ def test_blocks_equal_difflib():
 
 
 def test_scores_equal_difflib_on_stored_pairs(spark, tables):
-    """The first two scores of every complete pair, by the original matcher."""
+    """The first two scores of every complete pair, by ``difflib`` itself."""
     from pairsim.operators.pairs import drop_incomplete, normalize_pairs
 
     pairs = normalize_pairs(drop_incomplete(spark.read.parquet(f"{tables}/question_pairs.parquet"))).select("question1", "question2").distinct()
