@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.llm.batches import in_slices
-from pairsim.llm.tables import read
+from pairsim.llm.tables import read, with_key
 from pairsim.udfs import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
@@ -199,9 +199,9 @@ def find_benchmark_passages(
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no passage of a benchmark item occurs, with all their columns."""
-    found = find_benchmark_passages(docs.select("doc_id", "text"), items)
-    hit = found.where(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    keyed = with_key(docs)
+    hit = find_benchmark_passages(keyed, items, id_column="_key").where(F.size("hits") > 0).select("_key").distinct()
+    return keyed.join(hit, "_key", "left_anti").drop("_key")
 
 
 def documents_with_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pairsim.llm.batches import in_slices
 from pairsim.operators.components import connected_components
-from pairsim.llm.tables import read
+from pairsim.llm.tables import read, with_key
 from pairsim.storage import kept
 from pairsim.udfs import ship_with_tasks
 
@@ -98,10 +98,15 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, max_distance: int = 3,
 
 
 def without_near_duplicates(docs: DataFrame, words_each: int = 3, max_distance: int = 3) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id, with all its columns."""
-    classes = near_duplicates(docs, words_each, max_distance)
-    first = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Of each group of near duplicates, the document with the smallest id, with all its columns.
+
+    A null id counts as the smallest. Rows that are equal in id and text are one
+    document and stay or go together.
+    """
+    keyed = with_key(docs)
+    classes = near_duplicates(keyed, words_each, max_distance, id_column="_key")
+    first = classes.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return keyed.join(first, "_key", "left_semi").drop("_key")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading input tables and numbering rows."""
+"""Reading input tables, telling rows apart and numbering them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
+def with_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """Add ``_key``, made of the id, the text's hash and further columns.
+
+    Ids alone may be null or repeat, and a verdict on one text must not strike another.
+    The key itself is never null, and equal nulls inside it are equal in joins.
+    """
+    return docs.withColumn("_key", F.struct("doc_id", *columns, F.xxhash64("text").alias("text_hash")))
+
+
 def number_within(df: DataFrame, groups: list[str], order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, whatever the group's size.
 

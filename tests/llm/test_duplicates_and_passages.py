@@ -57,6 +57,18 @@ def test_near_duplicates_match_a_search_over_all_pairs(spark):
     assert {r.doc_id for r in left.collect()} == set(want.values())
 
 
+def test_null_and_repeated_ids_stand_for_different_documents(spark):
+    rng = random.Random(6)
+    a, b, c, d = (sentence(rng, 300) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (1, a), (2, c), (2, d), (3, d), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(map(tuple, without_near_duplicates(docs).collect()), key=repr)
+    assert left == sorted([(None, a), (None, b), (None, b), (2, c), (2, d), (4, None)], key=repr)
+    items = spark.createDataFrame([(1, a), (2, c)], "item_id long, text string")
+    left = sorted(map(tuple, without_benchmark_passages(docs, items).collect()), key=repr)
+    assert left == sorted([(None, b), (None, b), (2, d), (3, d), (4, None)], key=repr)
+
+
 def test_close_pairs_are_all_found(spark):
     rng = random.Random(5)
     values = {0, (1 << 64) - 1}
