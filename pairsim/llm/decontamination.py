@@ -9,15 +9,16 @@ fingerprint is among the items', the whole window is compared word by word.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsim.llm.batches import in_slices
-from pairsim.llm.tables import read, with_key
+from pairsim.llm.tables import read
 from pairsim.udfs import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
@@ -113,6 +114,20 @@ def item_blocks(items: DataFrame, block_words: int) -> Iterator[list[tuple[str,
         yield block
 
 
+def shared_indexes(items: DataFrame, block_words: int) -> Iterator[Callable[[], ItemIndex]]:
+    """For each block of items, a function that gives tasks its index; each worker builds it once."""
+    for block in item_blocks(items, block_words):
+        shared = items.sparkSession.sparkContext.broadcast({"items": block})
+
+        def index(shared=shared) -> ItemIndex:
+            kept = shared.value
+            if "index" not in kept:
+                kept["index"] = ItemIndex(kept["items"])
+            return kept["index"]
+
+        yield index
+
+
 HITS = "array<struct<start:bigint,end:bigint>>"
 HIT_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -170,19 +185,9 @@ def find_benchmark_passages(
     texts have no words; items without words are never found; items with equal ids
     count as one; other columns are left out.
     """
-    spark = docs.sparkSession
 
-    def adder(block: list[tuple[str, list[bytes]]]):
-        shared = spark.sparkContext.broadcast({"items": block})
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kept = shared.value
-            if "index" not in kept:
-                kept["index"] = ItemIndex(kept["items"])
-            for batch in in_slices(batches):
-                yield add_hits(batch, kept["index"])
-
-        return add
+    def adder(index: Callable[[], ItemIndex]):
+        return lambda batches: (add_hits(batch, index()) for batch in in_slices(batches))
 
     rows = docs.select(
         F.col(id_column).alias("id"),
@@ -192,16 +197,32 @@ def find_benchmark_passages(
         F.expr("cast(array() as array<string>)").alias("items"),
     )
     chosen = items.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary"))
-    for block in item_blocks(chosen, block_words):
-        rows = rows.mapInArrow(adder(block), rows.schema)
+    for index in shared_indexes(chosen, block_words):
+        rows = rows.mapInArrow(adder(index), rows.schema)
     return rows.select(F.col("id").alias(id_column), "n_words", "hits", "items")
 
 
-def without_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no passage of a benchmark item occurs, with all their columns."""
-    keyed = with_key(docs)
-    hit = find_benchmark_passages(keyed, items, id_column="_key").where(F.size("hits") > 0).select("_key").distinct()
-    return keyed.join(hit, "_key", "left_anti").drop("_key")
+def without_benchmark_passages(docs: DataFrame, items: DataFrame, block_words: int = 2_000_000) -> DataFrame:
+    """The documents in which no passage of a benchmark item occurs, with all their columns.
+
+    Each row is judged where it lies, by its text alone, so nothing is shuffled and
+    null or repeated ids make no difference.
+    """
+
+    def dropper(index: Callable[[], ItemIndex]):
+        def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches):
+                none = [[]] * batch.num_rows
+                texts = batch.column(batch.schema.get_field_index("text")).cast(pa.binary())
+                columns = [texts, pa.array([0] * batch.num_rows), pa.array(none, HIT_TYPE), pa.array(none, pa.list_(pa.string()))]
+                found = add_hits(pa.RecordBatch.from_arrays(columns, ["text", "n_words", "hits", "items"]), index())
+                yield batch.filter(pc.equal(pc.list_value_length(found.column("hits")), 0))
+
+        return drop
+
+    for index in shared_indexes(items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")), block_words):
+        docs = docs.mapInArrow(dropper(index), docs.schema)
+    return docs
 
 
 def documents_with_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:

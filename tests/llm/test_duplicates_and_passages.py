@@ -114,7 +114,7 @@ def test_passages_match_a_comparison_of_all_windows(spark, block_words):
     got = {r.doc_id: (r.n_words, sum(h.end - h.start for h in r.hits), r["items"]) for r in find_benchmark_passages(docs, bench, block_words).collect()}
     want = {i: slow_passages(t, items) for i, t in enumerate(texts)}
     assert got == want
-    left = without_benchmark_passages(docs, bench)
+    left = without_benchmark_passages(docs, bench, block_words)
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {i for i, (_, hit, _) in want.items() if not hit}
 
