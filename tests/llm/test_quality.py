@@ -51,6 +51,14 @@ def test_rules_match_plain_counts(docs):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_many_copies_of_a_text_reject_neither_it_nor_others(spark):
+    rng = random.Random(4)
+    copied = prose(rng, 80)
+    rows = [(i, prose(rng, 80), "en") for i in range(60)] + [(100 + i, copied, "en") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert judge_quality(docs).where("not kept").count() == 0
+
+
 def test_ngrams_stay_inside_their_text():
     hashes, sizes = grams([b"ab", b"", None, "Éa".encode(), b"x"])
     a = lambda *classes: sum(c * CLASSES**i for i, c in enumerate(reversed(classes)))
