@@ -59,6 +59,15 @@ def test_many_copies_of_a_text_reject_neither_it_nor_others(spark):
     assert judge_quality(docs).where("not kept").count() == 0
 
 
+def test_texts_are_held_against_their_own_language(spark):
+    rng = random.Random(5)
+    other = lambda n: " ".join(rng.choice("zwölf Boxkämpfer jagen Viktor quer über den großen Sylter Deich".split()) for _ in range(n))
+    rows = [(i, prose(rng, 200), "en") for i in range(60)] + [(100 + i, other(200), "de") for i in range(60)]
+    rows += [(200, other(200), "en"), (201, prose(rng, 200), "de"), (202, f"{prose(rng, 150)} {other(8)} {prose(rng, 150)}", "en")]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_repeated=100)
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {200, 201}
+
+
 def test_ngrams_stay_inside_their_text():
     hashes, sizes = grams([b"ab", b"", None, "Éa".encode(), b"x"])
     a = lambda *classes: sum(c * CLASSES**i for i, c in enumerate(reversed(classes)))
