@@ -100,13 +100,12 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, max_distance: int = 3,
 def without_near_duplicates(docs: DataFrame, words_each: int = 3, max_distance: int = 3) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id, with all its columns.
 
-    A null id counts as the smallest. Rows that are equal in id and text are one
-    document and stay or go together.
+    A null id counts as the smallest. Of rows that are equal in id and text, one stays.
     """
     keyed = with_key(docs)
     classes = near_duplicates(keyed, words_each, max_distance, id_column="_key")
     first = classes.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return keyed.join(first, "_key", "left_semi").drop("_key")
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -54,7 +54,14 @@ def test_near_duplicates_match_a_search_over_all_pairs(spark):
     assert sorted((r.doc_id, r.fingerprint, r.component_id) for r in got) == sorted((i, f"{prints[i]:016x}", want[i]) for i, *_ in rows)
     left = without_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} == set(want.values())
+    assert sorted(r.doc_id for r in left.collect()) == sorted(set(want.values()))
+
+
+def test_a_table_delivered_twice_keeps_no_copies(spark):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i or None, sentence(rng, 300)) for i in range(5)], "doc_id long, text string")
+    left = without_near_duplicates(docs.union(docs)).collect()
+    assert sorted(map(tuple, left), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
 
 
 def test_null_and_repeated_ids_stand_for_different_documents(spark):
@@ -63,7 +70,7 @@ def test_null_and_repeated_ids_stand_for_different_documents(spark):
     rows = [(None, a), (None, b), (None, b), (1, a), (2, c), (2, d), (3, d), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = sorted(map(tuple, without_near_duplicates(docs).collect()), key=repr)
-    assert left == sorted([(None, a), (None, b), (None, b), (2, c), (2, d), (4, None)], key=repr)
+    assert left == sorted([(None, a), (None, b), (2, c), (2, d), (4, None)], key=repr)
     items = spark.createDataFrame([(1, a), (2, c)], "item_id long, text string")
     left = sorted(map(tuple, without_benchmark_passages(docs, items).collect()), key=repr)
     assert left == sorted([(None, b), (None, b), (2, d), (3, d), (4, None)], key=repr)
