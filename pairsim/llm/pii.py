@@ -28,10 +28,22 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
 NATIONAL_PHONE = re.compile(r"(?<![\w+.)-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])")
 SOCIAL_SECURITY = re.compile(r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])")
 
+#: Countries by the length of their account numbers, with those that use such numbers unregistered.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+#: What follows the start of an account number, by country.
+IBAN_REST = {
+    country: re.compile(rf"(?: ?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])") for size, countries in IBAN_COUNTRIES.items() for country in countries.split()
+}
+
 #: Words that speak for a kind when they stand near a match, in the four languages of the corpus.
 CONTEXT = {
     "iban": re.compile(r"\b(?:iban|account|bank|transfer|konto|überweisung|compte|virement|cuenta|banco)\b", re.I),
@@ -75,6 +87,16 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, done
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Valid account numbers, each as long as its country has them, whatever follows."""
+    done = 0
+    for m in IBAN_START.finditer(text):
+        rest = IBAN_REST.get(m[0][:2])
+        if m.start() >= done and rest and (end := rest.match(text, m.end())) and mod_97((m[0] + end[0]).replace(" ", "")):
+            done = end.end()
+            yield m.start(), done
+
+
 def small_parts(address: str) -> bool:
     return all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in address.split("."))
 
@@ -98,9 +120,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 8 <= len(digits_of(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod_97(account):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     for kind, pattern in (("national_phone", NATIONAL_PHONE), ("social_security", SOCIAL_SECURITY)):
         for m in pattern.finditer(text):
             yield kind, *m.span()

@@ -57,6 +57,15 @@ def test_context_decides_on_weak_patterns():
     assert kinds("Pay to DE89 3704 0044 0532 0130 01 soon") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    one, two = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    for text in (f"{one} BIC COBADEFF", f"{one} {two} 12 EUR", f"AB12 {one}", f"DE00 {two} {one} {one}"):
+        found = [text[s.start : s.end] for s in find_spans(text) if s.kind == "iban"]
+        assert found == re.findall(f"{one}|{two}", text)
+        assert "3704" not in redact(text, find_spans(text))
+    assert find_spans(f"{two}1") == find_spans(f"{two}x") == []
+
+
 def test_tables_with_nulls_repeats_and_clashing_names(spark):
     rows = [(1, "Mail é@x to a.b@c.de or +49 30 1234567", 9), (2, None, 9), (3, "", 9), (None, "10.0.0.1", 9), (1, "clean", 9), (1, "clean", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, found int")
