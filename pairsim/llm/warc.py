@@ -4,6 +4,7 @@ Each record is a gzip member of its own. A payload that another page has already
 is written as a revisit, which refers to that page and keeps only the HTTP header.
 The reader checks every record. Where one fails, it searches for the next member or
 version line at which a whole record starts, and reports the bytes between as a gap.
+Inside a member of many records it searches the unpacked bytes in the same way.
 """
 
 from __future__ import annotations
@@ -101,19 +102,33 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100) -> Dat
     return pages.sparkSession.read.parquet(f"{folder}/files")
 
 
-def unpack(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The gzip member at a position, and where it ends."""
+def unpack(data: memoryview, at: int) -> tuple[bytes, int, str]:
+    """What the gzip member at a position yields, where reading ended, and what is wrong with it, if anything."""
     member, parts = zlib.decompressobj(31), []
     while not member.eof:
         if at >= len(data):
-            raise Damaged("a member is cut short")
-        chunk = data[at : at + STEP]
+            return b"".join(parts), at, "a member is cut short"
+        chunk, before = data[at : at + STEP], member.copy()
         try:
             parts.append(member.decompress(chunk))
-        except zlib.error as error:
-            raise Damaged("a member is corrupt") from error
+        except zlib.error:
+            # Byte by byte, all that comes before the error is unpacked.
+            for i in range(len(chunk)):
+                try:
+                    parts.append(before.decompress(chunk[i : i + 1]))
+                except zlib.error:
+                    break
+            return b"".join(parts), at + i + 1, "a member is corrupt"
         at += len(chunk)
-    return b"".join(parts), at - len(member.unused_data)
+    return b"".join(parts), at - len(member.unused_data), ""
+
+
+def packed_end(data: memoryview, at: int, end: int, size: int) -> int:
+    """Where about the first ``size`` unpacked bytes of the gzip member at a position end."""
+    member = zlib.decompressobj(31)
+    # One byte less, so that the member's check sum is not reached.
+    member.decompress(data[at:end], size - 1)
+    return end - len(member.unconsumed_tail)
 
 
 def header_fields(lines: bytes) -> dict[str, str]:
@@ -154,16 +169,43 @@ def parse(data, at: int) -> tuple[dict, int]:
     }, end + 4
 
 
+def inside(text: bytes) -> tuple[list[dict], int]:
+    """The whole records of an unpacked member with the gaps before them, and where the last record ends."""
+    found, at, end, reason = [], 0, 0, ""
+    while at < len(text):
+        try:
+            one, following = parse(text, at)
+        except Damaged as error:
+            reason = reason or str(error)
+            start = VERSION.search(text, at + 1)
+            at = start.start() if start else len(text)
+            continue
+        if at > end:
+            found.append({"gap": reason, "member_offset": end, "member_length": at - end})
+        found.append({"member_offset": at, "member_length": following - at, **one})
+        at, end, reason = following, following, ""
+    return found, end
+
+
 def records_at(data: memoryview, at: int) -> tuple[list[dict], int]:
-    """The record or member of records at a position, and where it ends."""
+    """The record or member of records at a position, and where it ends.
+
+    A broken member ends after its last whole record, and the gap behind that tells what
+    is wrong. If it held only one record, the damage may be in that, so it isn't whole.
+    """
     if data[at : at + 3] != MEMBER:
         found, end = parse(data, at)
         return [found], end
-    text, end = unpack(data, at)
-    found, inner = [], 0
-    while inner < len(text) or not found:
-        one, inner = parse(text, inner)
-        found.append(one)
+    text, end, wrong = unpack(data, at)
+    found, last = inside(text)
+    if not found or wrong and len(found) == 1 and not VERSION.search(text, last):
+        if not wrong:
+            parse(text, 0)
+        raise Damaged(wrong)
+    if wrong:
+        return found, packed_end(data, at, end, last)
+    if last < len(text):
+        found.append({"gap": "no whole record", "member_offset": last, "member_length": len(text) - last})
     return found, end
 
 
@@ -171,7 +213,8 @@ def salvage(data: memoryview) -> Iterator[dict]:
     """All whole records of an archive in order, and the gaps between them.
 
     Rows have ``offset`` and ``length`` in the file; those of gaps have ``gap``, the
-    reason, and no other field.
+    reason, and no record. Records and gaps in a gzip member have the member's place
+    there, and their own in its unpacked bytes as ``member_offset`` and ``member_length``.
     """
     start = re.compile(re.escape(MEMBER) + rb"|WARC/1\.[0-9]\r\n")
     at, gap, reason = 0, None, ""
@@ -198,8 +241,9 @@ RECORD = pa.schema(
     [("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("gap", pa.string()), ("record_id", pa.string())]
     + [("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()), ("payload", pa.binary())]
     + [("payload_bytes", pa.int64()), ("payload_digest", pa.string())]
+    + [("member_offset", pa.int64()), ("member_length", pa.int64())]
 )
-COLUMNS = "file string, offset long, length long, gap string, record_id string, record_type string, url string, refers_to string, payload binary, payload_bytes long, payload_digest string"
+COLUMNS = "file string, offset long, length long, gap string, record_id string, record_type string, url string, refers_to string, payload binary, payload_bytes long, payload_digest string, member_offset long, member_length long"
 
 
 def read_archives(names: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:

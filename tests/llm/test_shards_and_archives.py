@@ -88,6 +88,26 @@ def test_records_after_damage_are_recovered():
         assert [r["length"] for r in rows if "gap" in r] == [len(broken[i]) for i in (1, 3, 5, 7)]
 
 
+def test_one_bad_record_costs_no_other_of_its_member():
+    """The archives are corrupted on purpose."""
+    parts = [gzip.decompress(m) for m in members(6)]
+    ids = lambda data: [int(r["record_id"].split(":")[-1]) for r in salvage(memoryview(data)) if "gap" not in r]
+    bad = parts[2].replace(b"page 2", b"page x", 1)
+    packed = gzip.compress(b"".join([*parts[:2], bad, *parts[3:]]))
+    assert ids(packed + members(1)[0]) == [0, 1, 3, 4, 5, 0]
+    gaps = [(r["member_offset"], r["member_length"]) for r in salvage(memoryview(packed)) if "gap" in r]
+    assert gaps == [(len(parts[0] + parts[1]), len(bad))]
+    noise = random.Random(1).randbytes(3000).hex().encode()
+    long = [record(i, "u", noise, len(noise), hashlib.sha256(noise).hexdigest(), None) for i in range(3)]
+    for level in (0, 6):
+        whole = gzip.compress(b"".join(map(gzip.decompress, long)), level)
+        cut = whole[:-20]
+        assert ids(cut) == [0, 1]
+        assert ids(cut + members(1)[0]) == [0, 1, 0]
+        rows = list(salvage(memoryview(cut)))
+        assert rows[-1]["gap"] and rows[-1]["offset"] + rows[-1]["length"] == len(cut)
+
+
 def test_a_member_with_many_records_and_other_files(tmp_path):
     joined = gzip.compress(b"".join(gzip.decompress(m) for m in members(3)))
     assert len(list(salvage(memoryview(joined)))) == 3
