@@ -1,5 +1,6 @@
 """Quality rules and the quality classifier."""
 
+import codecs
 import random
 import re
 from collections import Counter
@@ -61,7 +62,8 @@ def test_many_copies_of_a_text_reject_neither_it_nor_others(spark):
 
 def test_texts_are_held_against_their_own_language(spark):
     rng = random.Random(5)
-    other = lambda n: " ".join(rng.choice("zwölf Boxkämpfer jagen Viktor quer über den großen Sylter Deich".split()) for _ in range(n))
+    # As regular as the first language, but with other letters.
+    other = lambda n: codecs.encode(prose(rng, n), "rot13")
     rows = [(i, prose(rng, 200), "en") for i in range(60)] + [(100 + i, other(200), "de") for i in range(60)]
     rows += [(200, other(200), "en"), (201, prose(rng, 200), "de"), (202, f"{prose(rng, 150)} {other(8)} {prose(rng, 150)}", "en")]
     judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_repeated=100)
