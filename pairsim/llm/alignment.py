@@ -16,9 +16,7 @@ from __future__ import annotations
 import os
 import re
 import sys
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +35,10 @@ ship_with_tasks(sys.modules[__name__])
 
 #: A space between other white space or the end on no side: both tokenizers start anew there.
 CUT = re.compile(f"(?<=[^{SPACE}])(?= [{SPACE}]*[^{SPACE}])")
+#: White space, after which segments can't be joined.
+ENDS = set("\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | set(map(chr, range(0x2000, 0x200B)))
+#: Segments are encoded in runs of about so many characters.
+RUN = 20_000
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -47,122 +49,168 @@ def byte_of_sign() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def slices(a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Cut two sequences of token sizes where both have an end: (from a, to a, from b, to b), ends exclusive."""
-    a_ends = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
-    from_a = from_b = 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        yield from_a, a_ends[end], from_b, b_ends[end]
-        from_a, from_b = a_ends[end], b_ends[end]
-
-
-def links(a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int]]:
-    """The pairs of places within one slice whose tokens share a byte."""
-    a = b = 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    while True:
-        yield a, b
-        on_a, on_b = a_end <= b_end, b_end <= a_end
-        if on_a and a + 1 == len(a_sizes) or on_b and b + 1 == len(b_sizes):
-            return
-        if on_a:
-            a += 1
-            a_end += a_sizes[a]
-        if on_b:
-            b += 1
-            b_end += b_sizes[b]
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place where both token sequences have an end, the number of tokens of both up to there."""
+    a_places = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    b_places = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    both = sorted(a_places.keys() & b_places.keys())
+    take = lambda places: np.fromiter(map(places.__getitem__, both), np.int64, len(both))
+    return take(a_places), take(b_places)
+
+
+def links(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs of tokens that share a byte, in order.
+
+    What two tokens share lies between two neighbouring ends of either sequence, and
+    every such stretch belongs to one token of each. No link crosses a common end.
+    """
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    stretches = ends[np.diff(ends, prepend=0) > 0]
+    return np.searchsorted(a_ends, stretches), np.searchsorted(b_ends, stretches)
 
 
 class Aligner:
     """Aligns segments of texts and keeps what it found, by number.
 
-    ``common`` holds sorted link codes with their counts and whether each is the
-    best of its second token; without it, counts are zero and all links are rare.
-    ``max_segments`` bounds the memory between two batches of texts.
+    ``max_segments`` bounds the memory between two batches of texts: of a full memory,
+    the half that was used more is kept.
     """
 
-    def __init__(self, tokenizer, pieces: bytes, common: tuple | None = None, max_segments: int = 300_000):
+    def __init__(self, tokenizer, pieces: bytes, max_segments: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
         tokenizer.encode_special_tokens = True
         self.a, self.b = tokenizer, SentencePieceProcessor(model_proto=pieces)
         signs = byte_of_sign()
-        self.a_bytes = {i: bytes(signs.get(c, 0) for c in t) for t, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+        vocab = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+        self.a_bytes = [bytes(signs.get(c, 0) for c in vocab.get(i, "")) for i in range(max(vocab) + 1)]
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes.fromhex(m[1]) if (m := BYTE_PIECE.fullmatch(n)) else n.replace("▁", " ").encode() for n in names]
-        self.common = common or (np.array([-1]), np.array([0]), np.array([False]))
+        self.a_sizes, self.b_sizes = (np.fromiter(map(len, own), np.int64) for own in (self.a_bytes, self.b_bytes))
+        #: Each id as text, followed by what separates it from the next one, or by what ends its side of the group.
+        self.spelled = [f"{i}{end}" for own, last in ((self.a_bytes, "|"), (self.b_bytes, ";")) for end in (",", last) for i in range(len(own))]
+        self.lengths = np.fromiter(map(len, self.spelled), np.int64)
         self.max_segments = max_segments
         self.cuts = all("▁" not in n.lstrip("▁") for n in names) and all(
             self.a_ids([p])[0] == sum(self.a_ids(CUT.split(p)), []) for p in PROBES
         )
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.groups: list[str] = []
-        #: Per segment: tokens of both kinds, groups, links, best links, sum of counts, rare links, and whether its bytes differ.
-        self.sums = np.zeros((0, 8), np.int64)
+        #: Per segment: tokens of both kinds, groups, links, and whether a tokenizer changes its bytes.
+        self.sizes = np.zeros((0, 5), np.int64)
         #: The codes of all segments' links, one segment after another.
         self.codes = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
 
     def a_ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def shrink(self) -> None:
+        """Keep the segments that were used more, and count their uses anew."""
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[: self.max_segments // 2])
+        kept_links = np.zeros(len(self.uses), bool)
+        kept_links[keep] = True
+        self.codes = self.codes[np.repeat(kept_links, self.sizes[:, 3])]
+        names = list(self.numbers)
+        self.numbers = {names[old]: new for new, old in enumerate(keep.tolist())}
+        self.groups = [self.groups[old] for old in keep.tolist()]
+        self.sizes, self.uses = self.sizes[keep], np.zeros(len(keep), np.int64)
+
     def learn(self, new: list[str]) -> None:
-        """Align segments that are not known yet. Each starts with a space, which the second tokenizer adds itself."""
-        codes, sums = array("q"), []
-        a_bytes, b_bytes = self.a_bytes, self.b_bytes
-        for segment, a, b in zip(new, self.a_ids(new), self.b.encode([s[1:] for s in new], num_threads=1)):
-            self.numbers[segment] = len(self.groups)
-            whole = segment.encode()
-            a_texts, b_texts = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
-            if b"".join(a_texts) != whole or b"".join(b_texts) != whole:
-                self.groups.append("")
-                sums.append((0, 0, 0, 0, 1))
+        """Align segments that are not known yet, many in one run if none of them ends with white space."""
+        runs, open_run, size = [], [], 0
+        for segment in new:
+            if segment[-1] in ENDS or not self.cuts:
+                runs.append([segment])
                 continue
-            a_sizes, b_sizes, before, groups = list(map(len, a_texts)), list(map(len, b_texts)), len(codes), []
-            for i, k, j, m in slices(a_sizes, b_sizes):
-                codes.extend([a[i + x] << 32 | b[j + y] for x, y in links(a_sizes[i:k], b_sizes[j:m])])
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            self.groups.append(";".join(groups))
-            sums.append((len(a), len(b), len(groups), len(codes) - before, 0))
-        found = np.array(sums, np.int64).reshape(-1, 5)
-        flat = np.frombuffer(codes, np.int64)
-        known, counts, best = self.common
-        at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
-        hit = known[at] == flat
-        running = np.zeros((len(flat) + 1, 3), np.int64)
-        np.cumsum(np.column_stack([best[at] & hit, counts[at] * hit, ~hit]), axis=0, out=running[1:])
-        ends = np.cumsum(found[:, 3])
-        self.sums = np.vstack([self.sums, np.column_stack([found[:, :4], running[ends] - running[ends - found[:, 3]], found[:, 4]])])
-        self.codes = np.concatenate([self.codes, flat])
+            open_run.append(segment)
+            size += len(segment)
+            if size > RUN:
+                runs.append(open_run)
+                open_run, size = [], 0
+        self.learn_runs(runs + [open_run] if open_run else runs)
+
+    def learn_runs(self, runs: list[list[str]]) -> None:
+        """Each run starts with a space, which the second tokenizer adds itself."""
+        texts = ["".join(run) for run in runs]
+        found_a, found_b = self.a_ids(texts), self.b.encode([t[1:] for t in texts], num_threads=1)
+        good = []
+        for run, text, a, b in zip(runs, texts, found_a, found_b):
+            whole = text.encode()
+            if b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b)):
+                good.append((run, a, b))
+            elif len(run) > 1:
+                self.learn_runs([[segment] for segment in run])
+            else:
+                self.keep(run, [""], np.array([[0, 0, 0, 0, 1]]), self.codes[:0])
+        if good:
+            segments = [s for run, _, _ in good for s in run]
+            self.keep(segments, *self.aligned(segments, *(np.array([i for part in good for i in part[k]], np.int64) for k in (1, 2))))
+
+    def aligned(self, segments: list[str], a: np.ndarray, b: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups, sizes and link codes of segments that follow one another, with the ids of both tokenizers."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_cuts, b_cuts = common_ends(a_ends, b_ends)
+        in_a, in_b = links(a_ends, b_ends)
+        ends = np.cumsum([len(s.encode()) for s in segments])
+        upto = [np.searchsorted(own, ends, "right") for own in (a_ends, b_ends, a_ends[a_cuts - 1])]
+        upto.append(np.searchsorted(in_a, upto[0]))
+        # Write the ids group by group: those of the first kind, then those of the second.
+        a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_last[a_cuts - 1], b_last[b_cuts - 1] = 1, 1
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        signs = np.concatenate([a + len(self.a_bytes) * a_last, b + 2 * len(self.a_bytes) + len(self.b_bytes) * b_last])
+        signs = signs[np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")]
+        text = "".join(map(self.spelled.__getitem__, signs.tolist()))
+        edges = np.concatenate([[0], np.cumsum(self.lengths[signs])])[np.concatenate([[0], upto[0] + upto[1]])].tolist()
+        groups = [text[i : k - 1] for i, k in zip(edges, edges[1:])]
+        return groups, np.column_stack([np.diff(n, prepend=0) for n in upto] + [np.zeros(len(ends), np.int64)]), a[in_a] << 32 | b[in_b]
+
+    def keep(self, segments: list[str], groups: list[str], sizes: np.ndarray, codes: np.ndarray) -> None:
+        self.numbers.update(zip(segments, range(len(self.groups), len(self.groups) + len(segments))))
+        self.groups += groups
+        self.sizes = np.vstack([self.sizes, sizes])
+        self.codes = np.concatenate([self.codes, codes])
+        self.uses = np.concatenate([self.uses, np.zeros(len(segments), np.int64)])
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The segments of all texts in a row, by number, and the text each belongs to.
 
         Texts whose bytes either tokenizer changes have none, like empty and null ones.
         """
-        if len(self.groups) > self.max_segments:
-            self.forget()
         parts = [(CUT.split(f" {t}") if self.cuts else [f" {t}"]) if t else [] for t in texts]
-        new = {s for own in parts for s in own if s not in self.numbers}
+        flat = [s for own in parts for s in own]
+        new = set(flat).difference(self.numbers)
         if new:
             self.learn(sorted(new))
         owner = np.repeat(np.arange(len(texts)), [len(own) for own in parts])
-        rows = np.fromiter((self.numbers[s] for own in parts for s in own), np.int64, len(owner))
-        changed = np.bincount(owner, self.sums[rows, 7], len(texts)) > 0
-        return rows[~changed[owner]], owner[~changed[owner]]
+        rows = np.fromiter(map(self.numbers.__getitem__, flat), np.int64, len(flat))
+        changed = np.bincount(owner, self.sizes[rows, 4], len(texts)) > 0
+        rows, owner = rows[~changed[owner]], owner[~changed[owner]]
+        self.uses += np.bincount(rows, minlength=len(self.uses))
+        return rows, owner
 
 
-def worker_aligner(shared: Broadcast, common: Broadcast | None = None) -> Aligner:
-    """This worker's aligner for one table of links, kept between tasks."""
+class LinkCounts:
+    """What the links of each segment count, looked up among the most frequent ones."""
+
+    def __init__(self, common: tuple[np.ndarray, np.ndarray, np.ndarray] | None):
+        self.codes, self.counts, self.best = common or (np.array([-1]), np.array([0]), np.array([False]))
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """Per link: whether it is the best of its second token, its count, and whether it is missing here."""
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        hit = self.codes[at] == codes
+        return np.column_stack([self.best[at] & hit, self.counts[at] * hit, ~hit]).astype(np.int64)
+
+
+def worker_aligner(shared: Broadcast) -> Aligner:
+    """This worker's aligner, kept between tasks and steps."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    files, step = shared.value, (common or shared).value
-    if "aligner" not in step:
-        files.pop("aligner", None)
-        step["aligner"] = Aligner(files["tokenizer"], files["pieces"], step.get("links"))
-    return step["aligner"]
+    files = shared.value
+    if "aligner" not in files:
+        files["aligner"] = Aligner(files["tokenizer"], files["pieces"])
+    return files["aligner"]
 
 
 def share_tokenizers(spark: SparkSession, a_file: str, b_file: str) -> Broadcast:
@@ -181,25 +229,21 @@ def count_links(docs: DataFrame, shared: Broadcast, text_column: str = "text") -
     tables give no rows.
     """
 
-    def total(aligner: Aligner, uses: np.ndarray) -> pa.RecordBatch:
+    def total(aligner: Aligner) -> pa.RecordBatch:
         codes, place = np.unique(aligner.codes, return_inverse=True)
-        n = np.bincount(place, np.repeat(uses, aligner.sums[:, 3]), len(codes)).astype(np.int64)
+        n = np.bincount(place, np.repeat(aligner.uses, aligner.sizes[:, 3]), len(codes)).astype(np.int64)
         used = n > 0
         return pa.RecordBatch.from_arrays([pa.array(v[used]) for v in (codes >> 32, codes & 0xFFFFFFFF, n)], ["a_id", "b_id", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(shared)
-        uses = np.zeros(len(aligner.groups), np.int64)
+        aligner.uses[:] = 0
         for batch in in_slices(batches):
             if len(aligner.groups) > aligner.max_segments:
-                yield total(aligner, uses)
-                aligner.forget()
-                uses = uses[:0]
-            rows, _ = aligner.read(batch.column(0).to_pylist())
-            now = np.bincount(rows, minlength=len(aligner.groups))
-            now[: len(uses)] += uses
-            uses = now
-        yield total(aligner, uses)
+                yield total(aligner)
+                aligner.shrink()
+            aligner.read(batch.column(0).to_pylist())
+        yield total(aligner)
 
     parts = docs.select(text_column).mapInArrow(count, "a_id long, b_id long, n long")
     counts = kept(parts.groupBy("a_id", "b_id").agg(F.sum("n").alias("n")), "link_counts")
@@ -221,25 +265,34 @@ def align_tokens(docs: DataFrame, shared: Broadcast, counts: DataFrame, common_l
         F.shiftleft("a_id", 32).bitwiseOR(F.col("b_id")).alias("code"), "n", "best"
     )
     rows = top.toPandas().sort_values("code") if counts.head(1) else None
-    common = docs.sparkSession.sparkContext.broadcast({"links": None if rows is None else tuple(rows[c].to_numpy() for c in ("code", "n", "best"))})
+    common = docs.sparkSession.sparkContext.broadcast(None if rows is None else tuple(rows[c].to_numpy() for c in ("code", "n", "best")))
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = worker_aligner(shared, common)
-        for batch in in_slices(batches, 200):
+        aligner, counts = worker_aligner(shared), LinkCounts(common.value)
+        # What each segment's links count, for as many segments as are done.
+        of_segments = np.zeros((0, 3), np.int64)
+        for batch in in_slices(batches):
+            if len(aligner.groups) > aligner.max_segments:
+                aligner.shrink()
+                of_segments = of_segments[:0]
             size = batch.num_rows
             segments, owner = aligner.read(batch.column(1).to_pylist())
+            ends = np.cumsum(aligner.sizes[:, 3])
+            done = len(of_segments)
+            start = ends[done - 1] if done else 0
+            running = np.vstack([np.zeros((1, 3), np.int64), np.cumsum(counts.of(aligner.codes[start:]), axis=0)])
+            of_segments = np.vstack([of_segments, np.diff(running[ends[done:] - start], axis=0, prepend=running[:1])])
             edges = np.searchsorted(owner, np.arange(size + 1))
-            running = np.vstack([np.zeros((1, 8), np.int64), np.cumsum(aligner.sums[segments], axis=0)])
+            each = np.column_stack([aligner.sizes[segments, :4], of_segments[segments]])
+            running = np.vstack([np.zeros((1, 7), np.int64), np.cumsum(each, axis=0)])
             sums = running[edges[1:]] - running[edges[:-1]]
             numbers = segments.tolist()
             groups = [";".join([aligner.groups[s] for s in numbers[i:k]]) for i, k in zip(edges, edges[1:])]
             rare = [[] for _ in range(size)]
-            starts = np.cumsum(aligner.sums[:, 3]) if sums[:, 6].any() else None
-            for at in np.flatnonzero(aligner.sums[segments, 6]):
-                end = starts[segments[at]]
-                codes = aligner.codes[end - aligner.sums[segments[at], 3] : end]
-                rare[owner[at]].extend(codes[~np.isin(codes, aligner.common[0])].tolist())
+            for at in np.flatnonzero(each[:, 6]):
+                codes = aligner.codes[ends[segments[at]] - each[at, 3] : ends[segments[at]]]
+                rare[owner[at]].extend(codes[counts.of(codes)[:, 2] > 0].tolist())
             columns = [batch.column(0), *[pa.array(sums[:, i]) for i in range(6)], pa.array(groups, pa.string()), pa.array(rare, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", *names, "groups", "rare"])
 

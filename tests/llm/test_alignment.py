@@ -73,6 +73,9 @@ def test_forgetting_segments_changes_nothing(texts):
     for text in texts:
         found = [";".join(aligner.groups[s] for s in aligner.read([text])[0]) for aligner in (small, large)]
         assert found[0] == found[1]
+        if len(small.groups) > small.max_segments:
+            small.shrink()
+    assert len(small.groups) <= 3 < len(large.groups)
 
 
 def test_empty_table_has_no_rows(spark):

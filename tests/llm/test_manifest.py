@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pairsim.llm.manifest import DOCUMENT_COLUMNS, FAN, check_received_texts, folded, hash_tree
 
-#: Texts of every fifth document arrive in lower case, as if damaged, so that there is something to find.
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
 
@@ -20,6 +19,7 @@ def leaf(row):
 
 
 def received(row):
+    # Made up for the test: the texts of every fifth document arrive damaged, in lower case.
     return row[4].lower() if row[0] and row[0] % 5 == 0 and row[4] else row[4]
 
 
