@@ -224,8 +224,12 @@ def log_odds(toxic: np.ndarray, clean: np.ndarray, totals: tuple[int, int]) -> n
     return np.log((toxic + 0.5) / (totals[0] + 1)) - np.log((clean + 0.5) / (totals[1] + 1))
 
 
-def learn_terms(examples: DataFrame, totals: tuple[int, int], max_terms: int, least_texts: int = 3, least_ratio: float = 15.0) -> list[str]:
-    """The words that tell toxic texts apart best, by the likelihood ratio of their counts (G-squared)."""
+def learn_terms(examples: DataFrame, totals: tuple[int, int], max_terms: int, least_texts: int = 3, chance: float = 0.05) -> list[str]:
+    """The words that tell toxic texts apart best, by the likelihood ratio of their counts (G-squared).
+
+    The more words there are to choose from, the higher a ratio must be: ``chance`` bounds
+    the probability that any word gets in by accident.
+    """
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
@@ -240,8 +244,9 @@ def learn_terms(examples: DataFrame, totals: tuple[int, int], max_terms: int, le
     both = F.col("toxic") + F.col("clean")
     part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
     ratio = 2 * (part(F.col("toxic"), both * share) + part(F.col("clean"), both * (1 - share)))
-    usable = counts.where((F.col("toxic") >= least_texts) & (F.col("toxic") > both * share)).withColumn("ratio", ratio)
-    best = usable.where(F.col("ratio") >= least_ratio).orderBy(F.desc("ratio"), "word").limit(max_terms)
+    usable = counts.where((F.col("toxic") >= least_texts) & (F.col("toxic") > both * share)).select("word", ratio.alias("ratio"))
+    usable = kept(usable, "candidate_terms")
+    best = usable.where(F.col("ratio") >= 2 * np.log(max(1, usable.count()) / chance)).orderBy(F.desc("ratio"), "word").limit(max_terms)
     return [r.word for r in best.select("word").collect()]
 
 
@@ -270,8 +275,8 @@ def train_toxicity_model(examples: DataFrame, max_terms: int = 2000, text_column
                 [batch.column(1), pa.array([n for n, _ in found], pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(scores, pa.list_(pa.float64()))], ["label", "size", "hits", "scores"]
             )
 
-    # One row per example, with its terms alone.
-    rows = examples.mapInArrow(hits, "label int, size long, hits array<long>, scores array<double>").orderBy("label", "size", "hits", "scores").collect()
+    # One row per example, with its terms alone; sorted so that sums come out the same each time.
+    rows = sorted(examples.mapInArrow(hits, "label int, size long, hits array<long>, scores array<double>").collect())
     seen = np.zeros((2, len(terms) * 3))
     for row in rows:
         seen[row.label, row.hits] += 1
