@@ -191,19 +191,6 @@ class Aligner:
         return rows, owner
 
 
-class LinkCounts:
-    """What the links of each segment count, looked up among the most frequent ones."""
-
-    def __init__(self, common: tuple[np.ndarray, np.ndarray, np.ndarray] | None):
-        self.codes, self.counts, self.best = common or (np.array([-1]), np.array([0]), np.array([False]))
-
-    def of(self, codes: np.ndarray) -> np.ndarray:
-        """Per link: whether it is the best of its second token, its count, and whether it is missing here."""
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        hit = self.codes[at] == codes
-        return np.column_stack([self.best[at] & hit, self.counts[at] * hit, ~hit]).astype(np.int64)
-
-
 def worker_aligner(shared: Broadcast) -> Aligner:
     """This worker's aligner, kept between tasks and steps."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -221,105 +208,93 @@ def share_tokenizers(spark: SparkSession, a_file: str, b_file: str) -> Broadcast
     return spark.sparkContext.broadcast({"tokenizer": first.value["tokenizer"], "pieces": pieces})
 
 
-def count_links(docs: DataFrame, shared: Broadcast, text_column: str = "text") -> DataFrame:
-    """How often each token of the first kind is linked with each of the second: ``a_id``, ``b_id``, ``n``, ``best``.
-
-    ``best`` marks the links whose count is the highest of their second token, ties
-    included. Counts are summed up in each task before they are shuffled. Empty
-    tables give no rows.
-    """
-
-    def total(aligner: Aligner) -> pa.RecordBatch:
-        codes, place = np.unique(aligner.codes, return_inverse=True)
-        n = np.bincount(place, np.repeat(aligner.uses, aligner.sizes[:, 3]), len(codes)).astype(np.int64)
-        used = n > 0
-        return pa.RecordBatch.from_arrays([pa.array(v[used]) for v in (codes >> 32, codes & 0xFFFFFFFF, n)], ["a_id", "b_id", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = worker_aligner(shared)
-        aligner.uses[:] = 0
-        for batch in in_slices(batches):
-            if len(aligner.groups) > aligner.max_segments:
-                yield total(aligner)
-                aligner.shrink()
-            aligner.read(batch.column(0).to_pylist())
-        yield total(aligner)
-
-    parts = docs.select(text_column).mapInArrow(count, "a_id long, b_id long, n long")
-    counts = kept(parts.groupBy("a_id", "b_id").agg(F.sum("n").alias("n")), "link_counts")
-    highest = counts.groupBy("b_id").agg(F.max("n").alias("highest"))
-    return kept(counts.join(highest, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("highest")).alias("best")), "links")
-
-
-def align_tokens(docs: DataFrame, shared: Broadcast, counts: DataFrame, common_links: int = 1 << 19, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id, sizes, ``groups`` and what its links count in the corpus.
+def align_tokens(docs: DataFrame, shared: Broadcast, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: its id, ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links``.
 
     ``groups`` lists the ids of both tokenizers group by group, as in ``1,2|3;4|5,6``.
-    ``n_best`` and ``count_sum`` cover the ``common_links`` most frequent links, which
-    are sent to all workers; the others are listed in ``rare`` for ``add_rare_links``.
-    Null and empty texts, and those whose bytes a tokenizer changes, have no tokens:
-    all numbers are 0 and ``groups`` is empty. Repeated rows are aligned each; other
-    columns are left out.
+    ``links`` has a code for each pair of tokens that share a byte: the first id times
+    2^32 plus the second. Null and empty texts, and those whose bytes a tokenizer
+    changes, have no tokens: numbers are 0 and both lists are empty. Repeated rows are
+    aligned each; other columns are left out.
     """
-    top = counts.orderBy(F.desc("n"), "a_id", "b_id").limit(common_links).select(
-        F.shiftleft("a_id", 32).bitwiseOR(F.col("b_id")).alias("code"), "n", "best"
-    )
-    rows = top.toPandas().sort_values("code") if counts.head(1) else None
-    common = docs.sparkSession.sparkContext.broadcast(None if rows is None else tuple(rows[c].to_numpy() for c in ("code", "n", "best")))
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, counts = worker_aligner(shared), LinkCounts(common.value)
-        # What each segment's links count, for as many segments as are done.
-        of_segments = np.zeros((0, 3), np.int64)
+        aligner = worker_aligner(shared)
         for batch in in_slices(batches):
             if len(aligner.groups) > aligner.max_segments:
                 aligner.shrink()
-                of_segments = of_segments[:0]
-            size = batch.num_rows
             segments, owner = aligner.read(batch.column(1).to_pylist())
-            ends = np.cumsum(aligner.sizes[:, 3])
-            done = len(of_segments)
-            start = ends[done - 1] if done else 0
-            running = np.vstack([np.zeros((1, 3), np.int64), np.cumsum(counts.of(aligner.codes[start:]), axis=0)])
-            of_segments = np.vstack([of_segments, np.diff(running[ends[done:] - start], axis=0, prepend=running[:1])])
-            edges = np.searchsorted(owner, np.arange(size + 1))
-            each = np.column_stack([aligner.sizes[segments, :4], of_segments[segments]])
-            running = np.vstack([np.zeros((1, 7), np.int64), np.cumsum(each, axis=0)])
-            sums = running[edges[1:]] - running[edges[:-1]]
-            numbers = segments.tolist()
-            groups = [";".join([aligner.groups[s] for s in numbers[i:k]]) for i, k in zip(edges, edges[1:])]
-            rare = [[] for _ in range(size)]
-            for at in np.flatnonzero(each[:, 6]):
-                codes = aligner.codes[ends[segments[at]] - each[at, 3] : ends[segments[at]]]
-                rare[owner[at]].extend(codes[counts.of(codes)[:, 2] > 0].tolist())
-            columns = [batch.column(0), *[pa.array(sums[:, i]) for i in range(6)], pa.array(groups, pa.string()), pa.array(rare, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", *names, "groups", "rare"])
+            edges = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+            upto = np.vstack([np.zeros((1, 5), np.int64), np.cumsum(aligner.sizes[segments], axis=0)])[edges]
+            groups = list(map(aligner.groups.__getitem__, segments.tolist()))
+            # Where each link of each segment lies among the codes.
+            many, first = aligner.sizes[segments, 3], np.cumsum(aligner.sizes[:, 3])[segments]
+            places = np.arange(many.sum()) + np.repeat(first - np.cumsum(many), many)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    *[pa.array(np.diff(upto[:, i])) for i in range(3)],
+                    pa.array([";".join(groups[i:k]) for i, k in zip(edges, edges[1:])], pa.string()),
+                    pa.ListArray.from_arrays(pa.array(upto[:, 3], pa.int32()), pa.array(aligner.codes[places])),
+                ],
+                ["id", "n_a", "n_b", "n_groups", "groups", "links"],
+            )
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, {', '.join(f'{n} long' for n in names)}, groups string, rare array<long>"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string, links array<long>"
     return texts.mapInArrow(align, schema).withColumnRenamed("id", id_column)
 
 
-def add_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Complete ``n_best`` and ``count_sum`` with the links listed in ``rare``, which is dropped.
+def count_links(aligned: DataFrame) -> DataFrame:
+    """How often each pair of tokens is linked: ``link``, ``a_id``, ``b_id``, ``n`` and ``best``.
+
+    ``best`` marks the links whose count is the highest of their second token, ties
+    included. Empty tables give no rows.
+    """
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
+    counts = kept(counts.select("link", F.shiftright("link", 32).alias("a_id"), F.col("link").bitwiseAND(0xFFFFFFFF).alias("b_id"), "n"), "link_counts")
+    highest = counts.groupBy("b_id").agg(F.max("n").alias("highest"))
+    return kept(counts.join(highest, "b_id").select("link", "a_id", "b_id", "n", (F.col("n") == F.col("highest")).alias("best")), "links")
+
+
+def weigh_links(aligned: DataFrame, counts: DataFrame, common_links: int = 1 << 19) -> DataFrame:
+    """Replace ``links`` by ``n_links``, ``n_best`` and ``count_sum``, the sum of what each link counts in the corpus.
 
-    Rows are written before, as they are read twice and told apart by their number.
+    The ``common_links`` most frequent ones, nearly all of a text's, are looked up in a
+    table that every worker holds; the others are joined with all counts. Rows are
+    written before that, and told apart by their number.
     """
-    rows = kept(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned")
-    rare = rows.select("_row", F.explode("rare").alias("code"))
-    rare = rare.select("_row", F.shiftright("code", 32).alias("a_id"), F.col("code").bitwiseAND(0xFFFFFFFF).alias("b_id"))
-    more = rare.join(counts, ["a_id", "b_id"]).groupBy("_row").agg(F.count_if("best").alias("_best"), F.sum("n").alias("_sum"))
+    spark = aligned.sparkSession
+    top = counts.orderBy(F.desc("n"), "link").limit(common_links).select("link", "n", "best").toPandas().sort_values("link")
+    common = spark.sparkContext.broadcast([top[c].to_numpy() for c in ("link", "n", "best")])
+    others = [f for f in aligned.schema if f.name != "links"]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n, best = common.value
+        for batch in batches:
+            links = batch.column(len(others))
+            codes, edges = links.flatten().to_numpy(), np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
+            at = np.minimum(np.searchsorted(known, codes), max(0, len(known) - 1))
+            hit = known[at] == codes
+            total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[edges])
+            missing = np.concatenate([[0], np.cumsum(~hit)])[edges]
+            sums = [pa.array(v) for v in (np.diff(edges), total(best[at] & hit), total(n[at] * hit))]
+            rare = pa.ListArray.from_arrays(pa.array(missing, pa.int32()), pa.array(codes[~hit]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *sums, rare], [*[f.name for f in others], "n_links", "n_best", "count_sum", "_rare"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
+    weighed = aligned.select(*[f.name for f in others], "links").mapInArrow(weigh, f"{schema}, n_links long, n_best long, count_sum long, _rare array<long>")
+    rows = kept(weighed.withColumn("_row", F.monotonically_increasing_id()), "weighed")
+    more = rows.select("_row", F.explode("_rare").alias("link")).join(counts, "link").groupBy("_row").agg(F.count_if("best").alias("_best"), F.sum("n").alias("_sum"))
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    full = {"n_best": plus("n_best", "_best"), "count_sum": plus("count_sum", "_sum")}
-    return rows.join(more, "_row", "left").select(*[full.get(c, F.col(c)) for c in aligned.columns if c != "rare"])
+    return rows.join(more, "_row", "left").select(*[f.name for f in others], "n_links", plus("n_best", "_best"), plus("count_sum", "_sum"))
 
 
 def documents_aligned_across_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of a byte-level vocabulary match those of a sentencepiece one, for every document."""
-    docs = read(spark, tables, "documents")
     shared = share_tokenizers(spark, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
-    counts = count_links(docs, shared)
+    aligned = align_tokens(read(spark, tables, "documents"), shared)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    aligned = align_tokens(docs, shared, counts)
-    return add_rare_links(aligned.select(*[c for c in aligned.columns if c not in ("groups", "rare")], digest, "rare"), counts)
+    # Links repeat with the words, so they take little room when packed well.
+    aligned = kept(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned", compression="zstd")
+    return weigh_links(aligned, count_links(aligned))

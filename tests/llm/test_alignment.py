@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pairsim.llm.alignment import Aligner, add_rare_links, align_tokens, count_links, documents_aligned_across_tokenizers, share_tokenizers
+from pairsim.llm.alignment import Aligner, align_tokens, count_links, documents_aligned_across_tokenizers, share_tokenizers, weigh_links
 from pairsim.llm.encoding import tokenizer_path
 
 A, B = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
@@ -56,9 +56,8 @@ def texts():
 @pytest.mark.parametrize("common", [1, 20, 1 << 19])
 def test_alignment_equals_a_search_over_all_pairs(spark, texts, common):
     docs = spark.createDataFrame([(i if i % 9 else None, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, groups string, n int")
-    shared = share_tokenizers(spark, A, B)
-    counts = count_links(docs, shared)
-    rows = add_rare_links(align_tokens(docs, shared, counts, common), counts).collect()
+    aligned = align_tokens(docs, share_tokenizers(spark, A, B))
+    rows = weigh_links(aligned, count_links(aligned), common).collect()
     got = sorted((r.n_links, r.n_best, r.count_sum, r.groups) for r in rows)
     assert got == sorted(plain(texts))
     assert Counter(r.doc_id for r in rows) == Counter(i if i % 9 else None for i in range(len(texts)))
@@ -80,9 +79,8 @@ def test_forgetting_segments_changes_nothing(texts):
 
 def test_empty_table_has_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    shared = share_tokenizers(spark, A, B)
-    counts = count_links(docs, shared)
-    assert counts.count() == add_rare_links(align_tokens(docs, shared, counts), counts).count() == 0
+    aligned = align_tokens(docs, share_tokenizers(spark, A, B))
+    assert count_links(aligned).count() == weigh_links(aligned, count_links(aligned)).count() == 0
 
 
 def test_registered_digests_follow_from_the_groups(spark, tables):
