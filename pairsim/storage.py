@@ -46,7 +46,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
+def kept(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can reach, and a lost
@@ -54,7 +54,7 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
