@@ -12,6 +12,7 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Callable
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -48,16 +49,27 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(path)})
 
 
+class Segments(dict):
+    """The ids of each segment met so far; new ones are encoded on first use."""
+
+    def __init__(self, ids: Callable[[str], bytes]):
+        self.ids = ids
+
+    def __missing__(self, segment: str) -> bytes:
+        found = self[segment] = self.ids(segment)
+        return found
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added.
 
-    ``max_segments`` bounds the memory of kept segments; a full memory is emptied.
+    ``max_segments`` bounds the memory of kept segments between texts; a full memory is emptied.
     """
 
     def __init__(self, tokenizer, max_segments: int = 1_000_000):
         self.tokenizer = tokenizer
         self.max_segments = max_segments
-        self.known: dict[str, bytes] = {}
+        self.known = Segments(self.ids)
         self.whole = any(self.ids(p) != b"".join(self.ids(s) for s in SEGMENT.findall(p)) for p in PROBES)
 
     def ids(self, text: str) -> bytes:
@@ -66,15 +78,9 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         if self.whole:
             return self.ids(text)
-        segments = SEGMENT.findall(text)
-        known = self.known
-        new = [s for s in set(segments) if s not in known]
-        if len(known) + len(new) > self.max_segments:
-            known.clear()
-            new = list(set(segments))
-        for segment, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[segment] = array("I", got.ids).tobytes()
-        return b"".join(map(known.__getitem__, segments))
+        if len(self.known) > self.max_segments:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, SEGMENT.findall(text)))
 
 
 def worker_encoder(shared: Broadcast) -> TextEncoder:

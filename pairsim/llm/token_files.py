@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairsim.llm import files
+from pairsim.llm.files import create, mapped, opened
 from pairsim.llm.encoding import share_tokenizer, tokenizer_path, worker_encoder
 from pairsim.llm.tables import read
 from pairsim.storage import new_run_path
@@ -56,7 +56,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         end = end_id.to_bytes(4, "little")
         part, name = TaskContext.get().partitionId(), f"part-{uuid.uuid4().hex}"
         sizes, ids = [], []
-        fs, root = files.opened(folder)
+        fs, root = opened(folder)
         with fs.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -70,7 +70,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 out.write(values.tobytes())
         yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "documents": [len(ids)], "tokens": [int(offsets[-1])]})
 
-    files.create(folder)
+    create(folder)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     # Written at once: a part that was computed twice would get two names.
@@ -90,10 +90,10 @@ def read_token_files(spark: SparkSession, folder: str, id_column: str = "doc_id"
     parts = spark.read.parquet(f"{folder}/parts")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = files.opened(folder)
+        fs, root = opened(folder)
         for part in (row for batch in batches for row in batch.to_pylist()):
             ids, offsets, docs = (
-                files.mapped(fs, f"{root}/{part['name']}.{end}", kind) for end, kind in (("ids", part["kind"]), ("offsets", "<u8"), ("docs", "<i8"))
+                mapped(fs, f"{root}/{part['name']}.{end}", kind) for end, kind in (("ids", part["kind"]), ("offsets", "<u8"), ("docs", "<i8"))
             )
             for at in range(0, len(docs), BLOCK):
                 edges = offsets[at : at + BLOCK + 1].astype("i8")

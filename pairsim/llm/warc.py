@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsim.llm import files
+from pairsim.llm.files import create, mapped, opened
 from pairsim.llm.tables import read
 from pairsim.storage import new_run_path
 from pairsim.udfs import ship_with_tasks
@@ -78,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100) -> Dat
     again = slim.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = files.opened(folder)
+        fs, root = opened(folder)
         out, name, size, count = None, "", 0, 0
         for row in (r for batch in batches for r in batch.to_pylist()):
             if out is None:
@@ -96,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100) -> Dat
             out.close()
             yield pa.RecordBatch.from_pydict({"name": [name], "records": [count]})
 
-    files.create(folder)
+    create(folder)
     joined = rows.join(again, ["page_id", "digest"], "left").select("page_id", "url", "payload", "size", "digest", "refers_to")
     joined.mapInArrow(write, "name string, records long").write.parquet(f"{folder}/files")
     return pages.sparkSession.read.parquet(f"{folder}/files")
@@ -254,10 +254,10 @@ def read_archives(names: DataFrame, folder: str, with_payload: bool = True) -> D
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = files.opened(folder)
+        fs, root = opened(folder)
         for name in (n for batch in batches for n in batch.column(0).to_pylist()):
             rows, size = [], 0
-            for row in salvage(memoryview(files.mapped(fs, f"{root}/{name}", "u1"))):
+            for row in salvage(memoryview(mapped(fs, f"{root}/{name}", "u1"))):
                 size += row["length"]
                 if not with_payload:
                     row["payload"] = None
