@@ -4,6 +4,10 @@ Comments, script and style elements and tags are removed with regular
 expressions, then character references are decoded in one left-to-right pass,
 so ``&amp;lt;`` becomes ``&lt;`` and is not decoded again. Everything runs in
 the JVM; no Python is involved per row.
+
+Each pattern reads a text once from left to right, whatever it holds. Where something
+opens that never closes, the pattern takes all that is left as a group and puts it
+back, instead of looking for the same end again at every later opening.
 """
 
 from __future__ import annotations
@@ -15,11 +19,14 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMMENT = r"(?s)<!--.*?-->"
-SCRIPT_OR_STYLE = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
+COMMENT = r"(?s)<!--.*?-->|(<!--.*+\z)"
+SCRIPT_OR_STYLE = r"(?is)<(?:script\b[^>]*+>.*?</script|style\b[^>]*+>.*?</style)\s*+>|(<(?:script|style)\b.*+\z)"
+# What is left after a script that never closes can still hold whole styles, and the other way round.
+SCRIPT = r"(?is)<script\b[^>]*+>.*?</script\s*+>|(<script\b.*+\z)"
+STYLE = r"(?is)<style\b[^>]*+>.*?</style\s*+>|(<style\b.*+\z)"
 # A tag starts with "<" or "</" followed by an ASCII letter and ends at the
 # next ">". "1 < 2 and 3 > 2" therefore survives.
-TAG = r"</?[A-Za-z][^>]*>"
+TAG = r"</?[A-Za-z][^>]*+>|(</?[A-Za-z][^>]*+\z)"
 # Pieces of a text: a character reference, a run without "&", or a lone "&".
 # Every character of the input belongs to exactly one piece.
 PIECES = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
@@ -56,8 +63,10 @@ def decode_references(text: Column) -> Column:
 
     def decode_piece(p: Column) -> Column:
         body = F.substring(p, 2, F.length(p) - 2)  # without '&' and ';'
-        hex_cp = F.conv(F.substring(body, 3, 64), 16, 10).try_cast("long")
-        dec_cp = F.substring(body, 2, 64).try_cast("long")
+        # More digits than the largest code point has make a reference invalid, and none too long to convert.
+        digits = lambda start: F.ltrim(F.substr(body, F.lit(start)), F.lit("0"))
+        hex_cp = F.when(F.length(digits(3)) <= 6, F.conv(digits(3), 16, 10).try_cast("long"))
+        dec_cp = F.when(F.length(digits(2)) <= 7, digits(2).try_cast("long"))
         return (
             F.when(~p.startswith("&") | (F.length(p) < 3), p)
             .when(p.startswith("&#x") | p.startswith("&#X"), _code_point_char(hex_cp))
@@ -76,7 +85,7 @@ def strip_markup(text: Column) -> Column:
 
     No separator is added where a tag is removed, and white space is kept.
     """
-    t = F.regexp_replace(text, COMMENT, "")
-    t = F.regexp_replace(t, SCRIPT_OR_STYLE, "")
-    t = F.regexp_replace(t, TAG, "")
-    return decode_references(t)
+    t = text
+    for pattern in (COMMENT, SCRIPT_OR_STYLE, SCRIPT, STYLE, TAG):
+        t = F.regexp_replace(t, pattern, "$1")
+    return decode_references(F.when(F.instr(text, "<") > 0, t).otherwise(text))

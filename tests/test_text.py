@@ -1,3 +1,7 @@
+import random
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +55,11 @@ def test_null_stays_null_and_output_alphabet(spark, tables):
         ("<script>var t='<p>';</script>ok<style>p{}</style>", "ok"),
         ("&amp;lt; &lt;b&gt; &#65;&#x42; &eacute;", "&lt; <b> AB é"),
         ("a & b &unknown; c", "a & b &unknown; c"),
+        ("&#xFFFFFFFFFFFFFFFFFFFF; &#99999999999999999999999; &#x110000; &#0;", "� � � �"),
+        ("&#x0000000000000000000000041;&#" + "0" * 80 + "65;", "AA"),
+        ("a <b unclosed & b", "a <b unclosed & b"),
+        ("x <!-- unclosed <i>y</i>", "x <!-- unclosed y"),
+        ("<script>a <style>b</style>c", "a c"),
     ],
 )
 def test_strip_markup(spark, html, text):
@@ -58,6 +67,30 @@ def test_strip_markup(spark, html, text):
     assert got == text
 
 
+def test_markup_equals_plain_patterns(spark):
+    rng = random.Random(5)
+    parts = ["<!--", "-->", "<script>", "</script >", "<STYLE a='>'>", "</style>", "<b", "</p>", ">", "<", " x ", "\n", "é", "scripts"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)]
+
+    def plain(text):
+        text = re.sub("(?s)<!--.*?-->", "", text)
+        text = re.sub(r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", "", text)
+        return re.sub("</?[A-Za-z][^>]*>", "", text)
+
+    rows = spark.createDataFrame([(t,) for t in texts], "h string").select("h", strip_markup(F.col("h")).alias("t")).collect()
+    different = [(r.h, r.t, plain(r.h)) for r in rows if r.t != plain(r.h)]
+    assert not different
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<script>", "<style ", "<script></style>", "<script </script", "&#", "<!-->", "</script "])
+def test_markup_takes_time_in_proportion(spark, piece):
+    page = piece * (1_000_000 // len(piece))
+    spark.createDataFrame([("<b>",)], "h string").select(strip_markup(F.col("h"))).collect()
+    start = time.monotonic()
+    spark.range(1).select(F.length(strip_markup(F.repeat(F.lit(piece), F.lit(len(page) // len(piece)))))).collect()
+    assert time.monotonic() - start < 5
+
+
 def test_missing_markers(spark):
     vals = ["", "nan", "N/A", "NULL", " nan", "Nan", "ok", None]
     df = spark.createDataFrame([(v,) for v in vals], "t string")
