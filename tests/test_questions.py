@@ -62,9 +62,13 @@ def test_grouped_splits_share_no_question(spark, data_root):
         assert sum(parts[split, part, label] for part in ("test", "train") for label in (0, 1)) >= 0.4 * n
 
 
-def test_heavy_questions_are_spread():
-    assert questions.place_heavy_questions({1: 0.2}) == set()
-    assert questions.place_heavy_questions({i: 0.2 for i in range(5)}) == {2}
+def test_frequent_question_changes_sides_between_splits(spark, tables):
+    pairs = training.complete_pairs(spark, tables)
+    top = pairs.groupBy("qid1").count().orderBy(F.desc("count"), "qid1").first()
+    assert top["count"] > 0.05 * pairs.count()
+    splits = questions.grouped_splits(spark, tables, n_splits=40).where("part != 'out'")
+    sides = splits.join(pairs.where(F.col("qid1") == top.qid1), "id").select("split_id", "part").distinct().collect()
+    assert 5 <= sum(r.part == "test" for r in sides) <= 25
 
 
 def test_tfidf_matches_a_plain_version(spark, tables, rows):
