@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pairsim.functions import features as feat
 from pairsim.functions.fuzzy import fuzzy_scores
 from pairsim.operators import metrics, models, projection, sampling
+from pairsim.operators.graph import neighbor_graph
 from pairsim.operators.neighbors import feature_array, knn_join, knn_votes, lsh_knn_join
 from pairsim.operators.pairs import build_features, build_test_features, drop_incomplete, markers_to_null, one_row_per_id
 from pairsim.plans.features import feature_table, normalized_complete_pairs
@@ -166,6 +167,17 @@ def knn_embeddings(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return knn_join(rows, rows, k, "vec_id", "vec_id", exclude_self=True)
 
 
+def approx_knn_embeddings(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Nearly all of the k nearest other embeddings of every stored embedding.
+
+    Same output as ``knn_embeddings``. The work for each embedding stays the same
+    however many others lie close to it, so this is the one to use on large tables.
+    """
+    graph = neighbor_graph(_embedding_rows(spark, tables).select(F.col("vec_id").alias("id"), "x"), k)
+    near = graph.select(F.col("id").alias("vec_id"), F.posexplode("near").alias("place", "e"))
+    return near.select("vec_id", (F.col("place") + 1).alias("rank"), F.col("e.near").alias("neighbor_id"), "e.distance")
+
+
 # ----------------------------------------------------------------------------
 # The six-model comparison
 

@@ -5,7 +5,7 @@ import pytest
 
 from pairsim.operators.graph import leaf_of, neighbor_graph, split_rows
 from pairsim.operators.layout import lay_out
-from pairsim.plans import projection
+from pairsim.plans import projection, training
 
 
 def nearest(x, k):
@@ -77,3 +77,11 @@ def test_every_feature_row_is_on_the_map(spark, tables):
     assert all(m.index.equals(rows.index) and (m["label"] == rows["label"]).all() for m in maps)
     curved, linear = (shared(x, m[["x", "y"]].to_numpy()) for m in maps)
     assert curved > linear + 0.05
+
+
+def test_most_nearest_embeddings_are_found(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    exact, approximate = (f(spark, folder).toPandas() for f in (training.knn_embeddings, training.approx_knn_embeddings))
+    assert list(exact.columns) == list(approximate.columns) and len(exact) == len(approximate)
+    limits = exact.groupby("vec_id").distance.max()
+    assert (approximate.distance <= approximate.vec_id.map(limits) + 1e-9).mean() > 0.9
