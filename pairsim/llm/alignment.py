@@ -76,7 +76,7 @@ class Aligner:
     the half that was used more is kept.
     """
 
-    def __init__(self, tokenizer, pieces: bytes, max_segments: int = 400_000):
+    def __init__(self, tokenizer, pieces: bytes, max_segments: int = 250_000):
         from sentencepiece import SentencePieceProcessor
 
         tokenizer.encode_special_tokens = True
