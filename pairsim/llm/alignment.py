@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +39,7 @@ CUT = re.compile(f"(?<=[^{SPACE}])(?= [{SPACE}]*[^{SPACE}])")
 ENDS = set("\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000") | set(map(chr, range(0x2000, 0x200B)))
 #: Segments are encoded in runs of about so many characters.
 RUN = 20_000
+PIECE = 128
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -209,20 +210,21 @@ def share_tokenizers(spark: SparkSession, a_file: str, b_file: str) -> Broadcast
 
 
 def align_tokens(docs: DataFrame, shared: Broadcast, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_a``, ``n_b``, ``n_groups``, ``groups`` and ``links``.
+    """One row per document: its id, ``n_a``, ``n_b``, ``n_groups``, ``groups``, ``links`` and ``row``.
 
     ``groups`` lists the ids of both tokenizers group by group, as in ``1,2|3;4|5,6``.
     ``links`` has a code for each pair of tokens that share a byte: the first id times
     2^32 plus the second. Null and empty texts, and those whose bytes a tokenizer
     changes, have no tokens: numbers are 0 and both lists are empty. Repeated rows are
-    aligned each; other columns are left out.
+    aligned each, and ``row`` tells them apart; other columns are left out.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = worker_aligner(shared)
+        aligner, row = worker_aligner(shared), TaskContext.get().partitionId() << 33
         for batch in in_slices(batches):
             if len(aligner.groups) > aligner.max_segments:
                 aligner.shrink()
+            row += batch.num_rows
             segments, owner = aligner.read(batch.column(1).to_pylist())
             edges = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             upto = np.vstack([np.zeros((1, 5), np.int64), np.cumsum(aligner.sizes[segments], axis=0)])[edges]
@@ -236,12 +238,13 @@ def align_tokens(docs: DataFrame, shared: Broadcast, id_column: str = "doc_id",
                     *[pa.array(np.diff(upto[:, i])) for i in range(3)],
                     pa.array([";".join(groups[i:k]) for i, k in zip(edges, edges[1:])], pa.string()),
                     pa.ListArray.from_arrays(pa.array(upto[:, 3], pa.int32()), pa.array(aligner.codes[places])),
+                    pa.array(np.arange(row - batch.num_rows, row)),
                 ],
-                ["id", "n_a", "n_b", "n_groups", "groups", "links"],
+                ["id", "n_a", "n_b", "n_groups", "groups", "links", "row"],
             )
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string, links array<long>"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string, links array<long>, row long"
     return texts.mapInArrow(align, schema).withColumnRenamed("id", id_column)
 
 
@@ -261,18 +264,16 @@ def weigh_links(aligned: DataFrame, counts: DataFrame, common_links: int = 1 <<
     """Replace ``links`` by ``n_links``, ``n_best`` and ``count_sum``, the sum of what each link counts in the corpus.
 
     The ``common_links`` most frequent ones, nearly all of a text's, are looked up in a
-    table that every worker holds; the others are joined with all counts. Rows are
-    written before that, and told apart by their number.
+    table that every worker holds; the others are joined with all counts. Texts' links
+    are read in pieces of ``PIECE``, so a task's memory doesn't grow with a text. ``row`` is dropped.
     """
-    spark = aligned.sparkSession
     top = counts.orderBy(F.desc("n"), "link").limit(common_links).select("link", "n", "best").toPandas().sort_values("link")
-    common = spark.sparkContext.broadcast([top[c].to_numpy() for c in ("link", "n", "best")])
-    others = [f for f in aligned.schema if f.name != "links"]
+    common = aligned.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in ("link", "n", "best")])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = common.value
-        for batch in in_slices(batches):
-            links = batch.column(len(others))
+        for batch in batches:
+            links = batch.column(1)
             codes, edges = links.flatten().to_numpy(), np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy())])
             at = np.minimum(np.searchsorted(known, codes), max(0, len(known) - 1))
             hit = known[at] == codes
@@ -280,14 +281,17 @@ def weigh_links(aligned: DataFrame, counts: DataFrame, common_links: int = 1 <<
             missing = np.concatenate([[0], np.cumsum(~hit)])[edges]
             sums = [pa.array(v) for v in (np.diff(edges), total(best[at] & hit), total(n[at] * hit))]
             rare = pa.ListArray.from_arrays(pa.array(missing, pa.int32()), pa.array(codes[~hit]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *sums, rare], [*[f.name for f in others], "n_links", "n_best", "count_sum", "_rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *sums, rare], ["row", "n_links", "n_best", "count_sum", "rare"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
-    weighed = aligned.select(*[f.name for f in others], "links").mapInArrow(weigh, f"{schema}, n_links long, n_best long, count_sum long, _rare array<long>")
-    rows = kept(weighed.withColumn("_row", F.monotonically_increasing_id()), "weighed")
-    more = rows.select("_row", F.explode("_rare").alias("link")).join(counts, "link").groupBy("_row").agg(F.count_if("best").alias("_best"), F.sum("n").alias("_sum"))
-    plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return rows.join(more, "_row", "left").select(*[f.name for f in others], "n_links", plus("n_best", "_best"), plus("count_sum", "_sum"))
+    starts = F.sequence(F.lit(1), F.size("links"), F.lit(PIECE))
+    pieces = aligned.where(F.size("links") > 0).select("row", F.explode(F.transform(starts, lambda i: F.slice("links", i, PIECE))).alias("links"))
+    weighed = kept(pieces.mapInArrow(weigh, "row long, n_links long, n_best long, count_sum long, rare array<long>"), "weighed")
+    rare = weighed.select("row", F.explode("rare").alias("link")).join(counts, "link")
+    parts = weighed.drop("rare").union(rare.select("row", F.lit(0), F.col("best").cast("long"), "n"))
+    names = ["n_links", "n_best", "count_sum"]
+    sums = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in names])
+    others = [c for c in aligned.columns if c not in ("links", "row")]
+    return aligned.select("row", *others).join(sums, "row", "left").select(*others, *[F.coalesce(c, F.lit(0)).alias(c) for c in names])
 
 
 def documents_aligned_across_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
@@ -296,5 +300,5 @@ def documents_aligned_across_tokenizers(spark: SparkSession, tables: str) -> Dat
     aligned = align_tokens(read(spark, tables, "documents"), shared)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     # Links repeat with the words, so they take little room when packed well.
-    aligned = kept(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned", compression="zstd")
+    aligned = kept(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links", "row"), "aligned", compression="zstd")
     return weigh_links(aligned, count_links(aligned))
