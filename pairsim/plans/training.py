@@ -182,19 +182,20 @@ def approx_knn_embeddings(spark: SparkSession, tables: str, k: int = 10) -> Data
 # The six-model comparison
 
 
+def _rbf_svm(train: DataFrame, n_train: int):
+    return models.rbf_svm(FEATURES, n_train, models.rbf_gamma(train, FEATURES), models.kernel_landmarks(train, FEATURES))
+
+
 def _spark_pipelines(train: DataFrame, n_train: int) -> dict:
-    gamma = models.rbf_gamma(train, FEATURES)
     return {
         "SVM-Linear": models.linear_svm(FEATURES, n_train),
-        "SVM-RBF": models.rbf_svm(FEATURES, n_train, gamma),
+        "SVM-RBF": _rbf_svm(train, n_train),
         "RandomForest": models.random_forest(FEATURES),
     }
 
 
 def _fit(pipe, name: str, train: DataFrame) -> PipelineModel:
-    if name == "RandomForest":
-        train = models.fit_partitions(sampling.exact_sample(train, models.FOREST_ROWS, SAMPLE_SEED))
-    return pipe.fit(train)
+    return models.fit_forest(pipe, train) if name == "RandomForest" else pipe.fit(train)
 
 
 def _load(spark: SparkSession, path: str) -> PipelineModel:
@@ -343,7 +344,7 @@ def _single_model(spark: SparkSession, tables: str, name: str) -> DataFrame:
     if name == "SVM-Linear":
         pipe = models.linear_svm(FEATURES, n_train)
     elif name == "SVM-RBF":
-        pipe = models.rbf_svm(FEATURES, n_train, models.rbf_gamma(train, FEATURES))
+        pipe = _rbf_svm(train, n_train)
     else:
         pipe = models.random_forest(FEATURES)
     model = _fit(pipe, name, train)

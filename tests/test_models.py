@@ -1,6 +1,9 @@
 """The six classifiers on a small table: better than guessing, and the same after loading."""
 
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from pairsim.operators import models
@@ -52,18 +55,46 @@ def test_every_test_pair_gets_a_probability(spark, small):
     assert len(got) == 50 and all(0 <= r.is_duplicate <= 1 for r in got)
 
 
-def test_a_forest_sees_a_bounded_sample(spark, monkeypatch):
-    rows = spark.range(500).select("id", (F.col("id") % 2).cast("int").alias("label"), *[(F.col("id") % 7).alias(f) for f in training.FEATURES])
-    seen = []
-
-    class Pipe:
-        def fit(self, train):
-            seen.append(train.count())
-
-    monkeypatch.setattr(models, "FOREST_ROWS", 100)
-    training._fit(Pipe(), "RandomForest", rows)
-    training._fit(Pipe(), "SVM-Linear", rows)
-    assert seen == [100, 500]
+def test_groups_of_trees_draw_their_own_rows_of_a_large_table(spark, monkeypatch, tmp_path):
+    rows = spark.range(600).select("id", (F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 2 + F.rand(1)).alias("a"), F.rand(2).alias("b"))
+    rows = rows.cache()
+    drawn = []
+    deal = models.fit_partitions
+    monkeypatch.setattr(models, "fit_partitions", lambda df, key="id": (drawn.append({r.id for r in df.collect()}), deal(df, key))[1])
+    monkeypatch.setattr(models, "FOREST_ROWS", 200)
+    monkeypatch.setattr(models, "FOREST_DRAWS", 4)
+    model = models.fit_forest(models.random_forest(["a", "b"]), rows)
+    assert [len(d) for d in drawn] == [200] * 4 and len(set.union(*drawn)) > 400
+    assert [m.getNumTrees for m in model.stages[1:-1]] == [3, 3, 2, 2]
+    scored = models.positive_score(model, rows, "id", keep=("label",)).collect()
+    assert all(0 <= r.probability <= 1 for r in scored)
+    assert sum((r.probability > 0.5) == (r.label == 1) for r in scored) > 0.9 * len(scored)
+    model.write().save(f"{tmp_path}/forest")
+    again = PipelineModel.load(f"{tmp_path}/forest")
+    assert models.positive_score(again, rows, "id", keep=("label",)).collect() == scored
+    assert {r.id: r.prediction for r in models.predictions(again, rows).collect()} == {r.id: int(r.probability > 0.5) for r in scored}
+
+
+def test_small_tables_train_one_forest_on_all_rows(spark):
+    rows = spark.range(60).select("id", (F.col("id") % 2).cast("int").alias("label"), (F.col("id") % 7).alias("a"))
+    assert len(models.fit_forest(models.random_forest(["a"]), rows).stages) == 2
+
+
+def test_kernel_map_is_exact_between_landmarks_and_near_elsewhere(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(0, 1, (300, 3))
+    points[1] = points[0]
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double, c double")
+    marks = models.kernel_landmarks(df, ["a", "b", "c"], 80)
+    vectors = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
+    mapped = models.LandmarkKernel(gamma=0.1, landmarks=marks, inputDim=3).transform(vectors).orderBy("id")
+    z = np.array([r.kernel.toArray() for r in mapped.collect()])
+    want = np.exp(-0.1 * ((points[:, None] - points[None]) ** 2).sum(2))
+    chosen = [i for i, p in enumerate(points) if (np.array(marks).reshape(-1, 3) == p).all(1).any()]
+    assert len(chosen) >= 80
+    away = np.abs(z @ z.T - want)
+    assert away[np.ix_(chosen, chosen)].max() < 1e-4
+    assert away.max() < 0.1 and away.mean() < 0.001
 
 
 def test_scaled_features_span_zero_to_one(spark, small):
