@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pairsim.functions import features as feat
 from pairsim.operators import profile
 from pairsim.operators.pairs import build_test_features, drop_incomplete, normalize_pairs, one_row_per_id, spread
+from pairsim.operators.skew import repeat_rows
 from pairsim.plans.features import feature_table, normalized_complete_pairs
 from pairsim.sources import io
 from pairsim.sources.tables import read_pairs, read_table, read_test_pairs
@@ -284,21 +285,15 @@ def validate_pairs(spark: SparkSession, tables: str) -> DataFrame:
         F.when(is_missing_text("question1") | is_missing_text("question2"), F.lit("missing_text"))
         .when(F.col("is_duplicate").isNull() | ~F.col("is_duplicate").isin(0, 1), F.lit("bad_label"))
     )
-    classified = copies.withColumn("base", base).select(
-        *PAIR_COLUMNS,
-        F.explode(
-            F.when(F.col("base").isNotNull(), F.array_repeat(F.col("base"), F.col("copies").cast("int"))).otherwise(
-                F.concat(
-                    F.array(F.lit(None).cast("string")),
-                    F.array_repeat(F.lit("repeated_row"), (F.col("copies") - 1).cast("int")),
-                )
-            )
-        ).alias("reason"),
+    verdict = lambda reason, times: F.struct(reason.cast("string").alias("reason"), times.cast("long").alias("times"))
+    n = F.col("copies")
+    verdicts = F.when(base.isNotNull(), F.array(verdict(base, n))).otherwise(
+        F.array(verdict(F.lit(None), F.lit(1)), verdict(F.lit("repeated_row"), n - 1))
     )
+    classified = copies.select(*PAIR_COLUMNS, F.explode(verdicts).alias("v")).select(*PAIR_COLUMNS, "v.*").persist()
     root = new_run_path(spark, "validate_pairs")
-    classified = classified.persist()
-    io.write_parquet(classified.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean")
-    io.write_parquet(classified.where(F.col("reason").isNotNull()), f"{root}/quarantine")
+    io.write_parquet(classified.where(F.col("reason").isNull()).drop("reason", "times"), f"{root}/clean")
+    io.write_parquet(repeat_rows(classified.where(F.col("reason").isNotNull()), "times"), f"{root}/quarantine")
     classified.unpersist()
     clean = spark.read.parquet(f"{root}/clean").select("id", F.lit(None).cast("string").alias("reason"))
     quarantine = spark.read.parquet(f"{root}/quarantine").select("id", "reason")

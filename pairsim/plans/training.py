@@ -21,6 +21,7 @@ from pairsim.operators.graph import neighbor_graph
 from pairsim.operators.neighbors import feature_array, knn_join, knn_votes, lsh_knn_join
 from pairsim.operators.pairs import build_features, build_test_features, drop_incomplete, markers_to_null, one_row_per_id
 from pairsim.plans.features import feature_table, normalized_complete_pairs
+from pairsim.plans.questions import grouped_splits
 from pairsim.sources.tables import read_pairs, read_table, read_test_pairs
 from pairsim.storage import cut_lineage, kept, new_run_path
 
@@ -419,6 +420,28 @@ def find_label_errors(spark: SparkSession, tables: str, folds: int = 5, seed: in
     return judged.select("id", "fold", "label", "probability", "suspect")
 
 
+def learning_curve(spark: SparkSession, tables: str, smallest: int = 500, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Held-out metrics of one classifier by the number of its training pairs, to see whether more labels would help.
+
+    The number doubles until all training pairs take part; each draw holds the smaller
+    ones. No question is in both the training and the test pairs.
+    """
+    parts = grouped_splits(spark, tables, n_splits=1).where("part != 'out'").select("id", "part")
+    data = cut_lineage(training_rows(spark, tables).join(parts, "id"))
+    train, test = data.where("part = 'train'"), data.where("part = 'test'")
+    number = train.count()
+    sizes = []
+    while smallest << len(sizes) < number:
+        sizes.append(smallest << len(sizes))
+    scored = []
+    for size in [*sizes, number]:
+        drawn = models.fit_partitions(sampling.exact_sample(train, size, seed))
+        scored.append(models.predictions(models.duplicate_scorer(FEATURES).fit(drawn), test).withColumn("train_rows", F.lit(size).cast("long")))
+    judged = reduce(DataFrame.unionByName, scored).join(test.select("id", "label"), "id")
+    found = _metric_table(judged, ["train_rows"]).withColumn("test_rows", F.expr("tp + fp + fn + tn"))
+    return found.select("train_rows", "test_rows", "accuracy", "precision", "recall", "f1")
+
+
 def predict_test_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Probability of duplicate for every test pair, from a forest trained on all labelled pairs.
 

@@ -1,7 +1,9 @@
 """Jobs on questions, histories and feature checks, each against a plain version or its laws."""
 
 import math
+import random
 from collections import Counter
+from itertools import groupby
 
 import duckdb
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsim.functions.vocab import STOP_WORDS
-from pairsim.operators import neighbors, profile
+from pairsim.operators import neighbors, partners, profile, skew
 from pairsim.plans import changes, features, profiling, questions, training
 
 
@@ -180,3 +182,74 @@ def test_far_groups_of_references_are_left_out(spark, monkeypatch):
         want = np.sort(np.sqrt(((points - points[i]) ** 2).sum(1)))[:5]
         assert got[got.id == i]["distance"].to_numpy() == pytest.approx(want)
     assert 0 < compared.value < 0.25 * 400 * 4000
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_freshness_matches_a_replay_of_the_feed(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    columns = ["qid1", "qid2", "question1", "question2", "is_duplicate"]
+    held = {r.id: tuple(r[c] for c in columns) for r in spark.read.parquet(f"{tables}/question_pairs.parquet").collect()}
+    feed = spark.read.parquet(f"{tables}/pair_updates.parquet").distinct().orderBy("changed_at", "change_id").collect()
+    last = {}
+    for (_, at), same_time in groupby(sorted(feed, key=lambda r: (r.id, r.changed_at)), key=lambda r: (r.id, r.changed_at)):
+        change = max(same_time, key=lambda r: r.change_id)
+        before = held.get(change.id)
+        after = tuple(change[c] for c in columns) if change.op == "upsert" else None
+        if before != after:
+            for qid in {*(before or ())[:2], *(after or ())[:2]} - {None}:
+                last[qid] = max(last.get(qid, at), at)
+        held[change.id] = after
+    rows = [r for r in held.values() if r]
+    slots = Counter(q for r in rows for q in r[:2] if q is not None)
+    family = {q: {q} for q in slots}
+    for q1, q2, *_, label in rows:
+        if label == 1 and q1 is not None and q2 is not None and family[q1] is not family[q2]:
+            family[q1] |= family[q2]
+            for q in family[q2]:
+                family[q] = family[q1]
+    mains = {min(f, key=lambda q: (-slots[q], q)) for f in family.values() if len(f) > 1}
+    end = max(r.changed_at for r in feed)
+    want = {q: (last.get(q), (end - last[q]).total_seconds() / 86400 if q in last else None) for q in mains}
+    got = questions.question_answers_freshness(spark, tables).collect()
+    assert len(got) == len(want) > 0 and any(r.last_changed for r in got)
+    for r in got:
+        assert (r.last_changed, r.days_ago) == (want[r.qid][0], pytest.approx(want[r.qid][1]))
+
+
+def test_partners_with_hubs_loops_and_repeated_links(spark, monkeypatch):
+    rng = random.Random(5)
+    links = [(0, rng.randrange(60)) for _ in range(300)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(400)] + [(70, 70), (None, 3)]
+    near = {}
+    for a, b in links:
+        if a is not None:
+            near.setdefault(a, set()).update({b} - {a})
+            near.setdefault(b, set()).update({a} - {b})
+    df = spark.createDataFrame(links, "a int, b int")
+    for share in (partners.FREQUENT_SHARE, 0.02):
+        monkeypatch.setattr(partners, "FREQUENT_SHARE", share)
+        got = {(r.low, r.high): (r.low_partners, r.high_partners, r.shared) for r in partners.partner_counts(df).collect()}
+        want = {(min(x), max(x)) for x in links if None not in x}
+        assert got == {(a, b): (len(near[a]), len(near[b]), len(near[a] & near[b])) for a, b in want}
+
+
+def test_rows_are_repeated_as_often_as_asked(spark):
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 10), ("d", 11), ("e", 25), (None, 2)], "name string, times int")
+    got = skew.repeat_rows(df, "times", at_once=10)
+    assert got.columns == ["name"]
+    assert Counter(r.name for r in got.collect()) == {"b": 1, "c": 10, "d": 11, "e": 25, None: 2}
+
+
+def test_uneven_join_finds_what_a_plain_join_finds(spark):
+    rows = spark.range(1000).select("id", F.when(F.col("id") < 900, 0).otherwise(F.col("id") % 7).alias("k"))
+    keyed = spark.createDataFrame([(0, "x"), (0, "y"), (1, "z"), (9, "w")], "k int, v string")
+    want = Counter(map(tuple, rows.join(keyed, "k").collect()))
+    for frequent in (F.col("k") == 0, F.lit(True), F.lit(False)):
+        assert Counter(map(tuple, skew.join_uneven(rows, keyed, "k", frequent).collect())) == want
+
+
+def test_more_labels_do_not_hurt_held_out_pairs(spark, tables):
+    got = sorted(training.learning_curve(spark, tables, smallest=100).collect())
+    sizes = [r.train_rows for r in got]
+    assert sizes[:-1] == [100 * 2**i for i in range(len(sizes) - 1)] and sizes[-1] <= 2 * sizes[-2]
+    assert len({r.test_rows for r in got}) == 1
+    assert got[-1].accuracy >= got[0].accuracy - 0.02
