@@ -9,6 +9,7 @@ Inside a member of many records it searches the unpacked bytes in the same way.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import sys
@@ -136,6 +137,16 @@ def header_fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def fits(declared: str, data: bytes) -> bool:
+    """Whether bytes have the declared digest, in hexadecimal or base 32; one of an unknown kind can't tell."""
+    kind, _, value = declared.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    made = hashlib.new(kind, data).digest()
+    return value.lower() == made.hex() or value.upper().rstrip("=") == base64.b32encode(made).decode().rstrip("=")
+
+
 def parse(data, at: int) -> tuple[dict, int]:
     """The record whose version line is at a position, after all checks, and where it ends."""
     if not VERSION.match(data, at):
@@ -156,8 +167,10 @@ def parse(data, at: int) -> tuple[dict, int]:
         http, payload = b"", block
     revisit = fields.get("warc-type") == "revisit"
     declared, digest = fields.get("warc-payload-digest", ""), hashlib.sha256(payload).hexdigest()
-    if declared.startswith("sha256:") and not revisit and declared[7:] != digest:
+    if not revisit and declared != f"sha256:{digest}" and not fits(declared, payload):
         raise Damaged("the payload differs from its digest")
+    if not fits(fields.get("warc-block-digest", ""), block):
+        raise Damaged("the block differs from its digest")
     return {
         "record_id": fields.get("warc-record-id", "").strip("<>"),
         "record_type": fields.get("warc-type", ""),

@@ -1,5 +1,6 @@
 """Shards and web archives."""
 
+import base64
 import gzip
 import hashlib
 import random
@@ -108,6 +109,23 @@ def test_one_bad_record_costs_no_other_of_its_member():
         assert rows[-1]["gap"] and rows[-1]["offset"] + rows[-1]["length"] == len(cut)
 
 
+def test_digests_of_other_archives_are_checked():
+    """The payload of the middle record is changed on purpose."""
+    payload = b"text of a page " * 20
+    made = hashlib.sha1(payload).digest()
+    plain = gzip.decompress(record(1, "u", payload, len(payload), "0", None))
+    for name in (b"sha1:" + base64.b32encode(made), b"SHA-1:" + made.hex().encode(), b"sha256:" + hashlib.sha256(payload).hexdigest().encode()):
+        whole = plain.replace(b"sha256:0", name)
+        bad = whole.replace(b"a page", b"a pagf", 1)
+        rows = list(salvage(memoryview(whole + bad + whole)))
+        assert [r.get("gap") for r in rows] == [None, "the payload differs from its digest", None]
+    block = plain[plain.index(b"HTTP/") : -4]
+    named = b"WARC-Block-Digest: sha1:" + base64.b32encode(hashlib.sha1(block).digest()) + b"\r\nWARC-Payload-Digest: xyz:0"
+    whole = plain.replace(b"WARC-Payload-Digest: sha256:0", named)
+    rows = list(salvage(memoryview(whole + whole.replace(b"text/html", b"text/htmm"))))
+    assert [r.get("gap") for r in rows] == [None, "the block differs from its digest"]
+
+
 def test_a_member_with_many_records_and_other_files(tmp_path):
     joined = gzip.compress(b"".join(gzip.decompress(m) for m in members(3)))
     assert len(list(salvage(memoryview(joined)))) == 3
