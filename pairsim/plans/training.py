@@ -433,10 +433,14 @@ def learning_curve(spark: SparkSession, tables: str, smallest: int = 500, seed:
     sizes = []
     while smallest << len(sizes) < number:
         sizes.append(smallest << len(sizes))
-    scored = []
-    for size in [*sizes, number]:
+
+    def at_size(size: int) -> DataFrame:
         drawn = models.fit_partitions(sampling.exact_sample(train, size, seed))
-        scored.append(models.predictions(models.duplicate_scorer(FEATURES).fit(drawn), test).withColumn("train_rows", F.lit(size).cast("long")))
+        model = models.duplicate_scorer(FEATURES).fit(drawn)
+        return models.predictions(model, test).withColumn("train_rows", F.lit(size).cast("long"))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        scored = list(pool.map(at_size, [*sizes, number]))
     judged = reduce(DataFrame.unionByName, scored).join(test.select("id", "label"), "id")
     found = _metric_table(judged, ["train_rows"]).withColumn("test_rows", F.expr("tp + fp + fn + tn"))
     return found.select("train_rows", "test_rows", "accuracy", "precision", "recall", "f1")
