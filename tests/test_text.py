@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsim.functions.markup import strip_markup
-from pairsim.functions.text import is_missing_text, normalize_text
+from pairsim.functions.text import expand_contractions, fold_case, is_missing_text, normalize_text, strip_punctuation
 
 NORMALISED = [
     ("What's 50% of $2000?", "what is 50 percent of dollar 2k"),
@@ -44,6 +44,24 @@ def test_null_stays_null_and_output_alphabet(spark, tables):
     assert out.where(F.col("norm") != F.lower("norm")).count() == 0
 
 
+def test_each_step_runs_once(spark):
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: F.concat(F.lit("Word-"), i + F.col("id"))))
+    rows = spark.range(0, 6000, 1, 4).select(words.alias("t")).persist()
+    rows.count()
+
+    def seconds(column):
+        best = float("inf")
+        for _ in range(3):
+            start = time.monotonic()
+            rows.select(F.length(column)).write.format("noop").mode("overwrite").save()
+            best = min(best, time.monotonic() - start)
+        return best
+
+    steps = fold_case(F.col("t")), expand_contractions(F.col("t")), strip_punctuation(F.col("t"))
+    apart = sum(map(seconds, steps))
+    assert seconds(normalize_text("t")) < 2.5 * apart
+    rows.unpersist()
+
 
 @pytest.mark.parametrize(
     "html, text",
