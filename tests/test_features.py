@@ -124,3 +124,15 @@ def test_laws_and_swap(spark, pairs):
         for f in symmetric:
             assert math.isclose(r[f], s[f], abs_tol=1e-12), f
         assert (r.q1_len, r.q1_num_words) == (s.q2_len, s.q2_num_words)
+
+
+def test_stop_words_given_as_words_or_as_a_column(spark):
+    pairs = spark.createDataFrame([("what is the the best way", "the way is what"), ("", "a b"), ("is", "is"), (None, "a")], "a string, b string")
+    t1, t2 = ws_tokens(F.col("a")), ws_tokens(F.col("b"))
+    found = []
+    for stops in (feat.STOP_WORDS, feat.stop_word_array()):
+        columns = feat.token_ratio_columns(t1, t2, stops) | {"jaccard": feat.jaccard_sim(t1, t2, stops)}
+        found.append([tuple(r) for r in pairs.select(*columns.values()).collect()])
+    assert found[0] == found[1]
+    assert found[0][0][:6] == tuple(n / (m + feat.EPS) for n, m in [(1, 1), (1, 2), (3, 3), (3, 3), (4, 4), (4, 6)])
+    assert found[0][1] == (0,) * 9
