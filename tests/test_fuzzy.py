@@ -1,4 +1,5 @@
 import random
+import time
 from difflib import SequenceMatcher
 
 from hypothesis import given, settings
@@ -96,3 +97,21 @@ def test_only_named_scores_are_computed(spark):
     df = spark.createDataFrame([("a b", "b a"), (None, "b")], "a string, b string")
     got = df.select(fuzzy.fuzzy_scores(F.col("a"), F.col("b"), names=("token_set_ratio",)).alias("s")).select("s.*").collect()
     assert [tuple(r) for r in got] == [(100,), (0,)]
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.none() | texts, texts), max_size=20), st.booleans())
+def test_pairs_scored_together_equal_single_ones(pairs, autojunk):
+    pairs = [*pairs, ("ab " * 80, "ba " * 70), ("a" * 199, "b" + "a" * 198)]
+    assert [tuple(row) for row in fuzzy.score_pairs(pairs, autojunk)] == [fuzzy.score_pair(*pair, autojunk) for pair in pairs]
+
+
+def test_many_pairs_are_scored_together_faster():
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(500)]
+    pairs = [tuple(" ".join(rng.choices(words, k=10)) for _ in range(2)) for _ in range(3000)]
+    start = time.process_time()
+    together = fuzzy.score_pairs(pairs)
+    middle = time.process_time()
+    assert [tuple(row) for row in together] == [fuzzy.score_pair(*pair) for pair in pairs]
+    assert middle - start < time.process_time() - middle
