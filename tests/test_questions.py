@@ -216,6 +216,13 @@ def test_freshness_matches_a_replay_of_the_feed(spark, data_root, folder):
         assert (r.last_changed, r.days_ago) == (want[r.qid][0], pytest.approx(want[r.qid][1]))
 
 
+def test_freshness_keeps_no_texts(spark, tables, monkeypatch):
+    columns, kept = [], questions.kept
+    monkeypatch.setattr(questions, "kept", lambda df, name: columns.extend(df.columns) or kept(df, name))
+    questions.question_answers_freshness(spark, tables)
+    assert "qid1" in columns and not {"question1", "question2"} & set(columns)
+
+
 def test_partners_with_hubs_loops_and_repeated_links(spark, monkeypatch):
     rng = random.Random(5)
     links = [(0, rng.randrange(60)) for _ in range(300)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(400)] + [(70, 70), (None, 3)]
