@@ -115,3 +115,10 @@ def test_many_pairs_are_scored_together_faster():
     middle = time.process_time()
     assert [tuple(row) for row in together] == [fuzzy.score_pair(*pair) for pair in pairs]
     assert middle - start < time.process_time() - middle
+
+
+def test_common_lengths_of_short_long_and_missing_texts(spark):
+    pairs = [("xabcy", "zabc", 3), ("a😀b", "c😀b", 2), ("ab", "cd", 0), ("", "a", 0), (None, "a", None), ("ab " * 90, "b a" * 80, 240)]
+    df = spark.createDataFrame(pairs, "a string, b string, want int")
+    got = df.select("want", fuzzy.common_lengths(F.col("a"), F.col("b")).alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]
