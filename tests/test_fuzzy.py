@@ -102,10 +102,15 @@ def test_only_named_scores_are_computed(spark):
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.tuples(st.none() | texts, texts), max_size=20), st.booleans())
 def test_pairs_scored_together_equal_single_ones(pairs, autojunk):
-    pairs = [*pairs, ("ab " * 80, "ba " * 70), ("a" * 199, "b" + "a" * 198)]
     assert [tuple(row) for row in fuzzy.score_pairs(pairs, autojunk)] == [fuzzy.score_pair(*pair, autojunk) for pair in pairs]
 
 
+def test_long_pairs_scored_together_equal_single_ones():
+    pairs = [("ab " * 80, "ba " * 70), ("a" * 199, "b" + "a" * 198), ("ab", "ba")]
+    for autojunk in (True, False):
+        assert [tuple(row) for row in fuzzy.score_pairs(pairs, autojunk)] == [fuzzy.score_pair(*pair, autojunk) for pair in pairs]
+
+
 def test_many_pairs_are_scored_together_faster():
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(500)]

@@ -6,7 +6,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsim.functions.markup import strip_markup
-from pairsim.functions.text import expand_contractions, fold_case, is_missing_text, normalize_text, strip_punctuation
+from pairsim.functions.text import (
+    drop_math_marker,
+    expand_contractions,
+    expand_suffixes,
+    fold_case,
+    is_missing_text,
+    normalize_text,
+    shorten_grouped_numbers,
+    shorten_plain_numbers,
+    spell_symbols,
+    strip_punctuation,
+)
+
+STEPS = (
+    fold_case,
+    spell_symbols,
+    drop_math_marker,
+    shorten_grouped_numbers,
+    shorten_plain_numbers,
+    expand_contractions,
+    expand_suffixes,
+    strip_markup,
+    strip_punctuation,
+)
 
 NORMALISED = [
     ("What's 50% of $2000?", "what is 50 percent of dollar 2k"),
@@ -45,21 +68,24 @@ def test_null_stays_null_and_output_alphabet(spark, tables):
 
 
 def test_each_step_runs_once(spark):
-    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: F.concat(F.lit("Word-"), i + F.col("id"))))
-    rows = spark.range(0, 6000, 1, 4).select(words.alias("t")).persist()
+    words = [F.lit("What's the best way to learn"), F.col("id").cast("string"), F.lit("new things in a year, and why?")]
+    # Spark leaves out a condition on NULL where a column has none.
+    text = F.when(F.col("id") > 0, F.concat_ws(" ", *words))
+    rows = spark.range(0, 150_000, 1, 4).select(text.alias("t")).persist()
     rows.count()
 
     def seconds(column):
         best = float("inf")
         for _ in range(3):
             start = time.monotonic()
-            rows.select(F.length(column)).write.format("noop").mode("overwrite").save()
+            rows.select(column).write.format("noop").mode("overwrite").save()
             best = min(best, time.monotonic() - start)
         return best
 
-    steps = fold_case(F.col("t")), expand_contractions(F.col("t")), strip_punctuation(F.col("t"))
-    apart = sum(map(seconds, steps))
-    assert seconds(normalize_text("t")) < 2.5 * apart
+    steps = F.col("t")
+    for step in STEPS:
+        steps = step(steps)
+    assert seconds(normalize_text("t")) < 2 * seconds(steps)
     rows.unpersist()
 
 
