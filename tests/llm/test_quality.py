@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pairsim.llm.ngrams import CLASSES, ORDER, grams, smoothed
+from pairsim.llm.ngrams import LEAD, ORDER, count_grams, grams, smoothed, spelled, tally
 from pairsim.llm.quality_classifier import document_quality, score_quality, train_quality_network
 from pairsim.llm.quality_rules import judge_quality, keep_good_documents
 
@@ -71,17 +71,71 @@ def test_texts_are_held_against_their_own_language(spark):
 
 
 def test_ngrams_stay_inside_their_text():
-    hashes, sizes = grams([b"ab", b"", None, "Éa".encode(), b"x"])
-    a = lambda *classes: sum(c * CLASSES**i for i, c in enumerate(reversed(classes)))
-    assert hashes.tolist() == [a(0, 0, 0, 1), a(0, 0, 1, 2), a(0, 0, 0, 31), a(0, 0, 31, 1), a(0, 0, 0, 24)]
+    points, starts, sizes = grams([b"ab", b"", None, "Éa".encode(), b"x"])
+    assert spelled(points, starts).tolist() == ["\n\n\na", "\n\nab", "\n\n\nÉ", "\n\nÉa", "\n\n\nx"]
     assert sizes.tolist() == [2, 0, 0, 2, 1]
 
 
-def test_probabilities_sum_to_one():
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    assert np.allclose(smoothed(counts), 1 / CLASSES)
-    np.add.at(counts, grams([prose(random.Random(1), 2000).encode()])[0], 1)
-    assert np.allclose(smoothed(counts).reshape(-1, CLASSES).sum(1), 1)
+def test_ngrams_are_counted_whatever_the_number_of_characters():
+    every = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x14000)]))
+    for text in ("abcabcabc да", every + "abcabc"):
+        want = Counter((LEAD + text)[i : i + ORDER] for i in range(len(text)))
+        found, counts = tally([text.encode()])
+        assert dict(zip(found.tolist(), counts.tolist())) == want
+
+
+def plain_chances(text):
+    """The smoothed chance of a character after others, by the formulas for a single n-gram."""
+    levels = [Counter((LEAD + text)[i : i + ORDER] for i in range(len(text)))]
+    while len(levels) < ORDER:
+        levels.append(Counter(gram[1:] for gram in levels[-1]))
+    levels = {ORDER - i: level for i, level in enumerate(levels)}
+
+    def discount(level, n):
+        have = [max(1, sum(c == k for c in level.values())) for k in (1, 2, 3, 4)]
+        k, y = min(n, 3), have[0] / (have[0] + 2 * have[1])
+        return min(k, max(0.1, k - (k + 1) * y * have[k] / have[k - 1]))
+
+    def chance(before, last):
+        level = levels[len(before) + 1]
+        shorter = chance(before[1:], last) if before else 1 / len(level)
+        alike = [n for gram, n in level.items() if gram[:-1] == before]
+        if not alike:
+            return shorter
+        n, freed = level[before + last], sum(discount(level, n) for n in alike)
+        return (n - (discount(level, n) if n else 0) + freed * shorter) / sum(alike)
+
+    return levels, chance
+
+
+def test_probabilities_sum_to_one(spark):
+    text = prose(random.Random(1), 300) + " не видно ни зги"
+    levels, chance = plain_chances(text)
+    for before in {gram[:-1] for gram in levels[ORDER]}:
+        assert np.isclose(sum(chance(before, last) for last in levels[1]), 1)
+    rows = spark.createDataFrame([(bytearray(text.encode()), "en", 1)], "text binary, language string, text_hash long")
+    got = {r.gram: r.chance for r in smoothed(count_grams(rows)).where("language = 'en'").collect()}
+    assert got.keys() == levels[ORDER].keys()
+    assert all(np.isclose(got[gram], chance(gram[:-1], gram[-1])) for gram in got)
+
+
+def test_random_letters_are_rejected_in_every_script(spark):
+    rng = random.Random(6)
+    for first, language in ((0x430, "ru"), (0x3B1, "el"), (0x4E00, "zh")):
+        other = lambda n: prose(rng, n).translate({ord("a") + i: first + i for i in range(26)})
+        # Made up for this test: words of the usual lengths with their letters in random order.
+        text = other(200)
+        letters = [c for c in text if c.isalpha()]
+        rng.shuffle(letters)
+        mixed = "".join(letters.pop() if c.isalpha() else c for c in text)
+        docs = spark.createDataFrame([(i, other(200), language) for i in range(60)] + [(100, mixed, language)], "doc_id long, text string, lang string")
+        judged = judge_quality(docs, least_words=10, most_repeated=100)
+        assert [r.doc_id for r in judged.where("not kept").collect()] == [100]
+
+
+def test_ngrams_beyond_memory_cost_the_same(docs):
+    judged = lambda **bounds: sorted((str(r.doc_id), round(r.bits, 4), round(r.shape_bits, 4), r.kept) for r in judge_quality(docs, **bounds).collect())
+    assert judged() == judged(held_grams=100) == judged(held_grams=0)
 
 
 def test_classifier_tells_held_out_texts_apart(spark):
