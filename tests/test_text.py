@@ -140,3 +140,11 @@ def test_missing_markers(spark):
     df = spark.createDataFrame([(v,) for v in vals], "t string")
     got = [r.m for r in df.select(is_missing_text("t").alias("m")).collect()]
     assert got == [True, True, True, True, False, False, False, True]
+
+
+def test_normalisation_expands_the_tokens_of_a_text_once(spark):
+    df = spark.createDataFrame([("Isn't it?",)], "text string").select(normalize_text("text").alias("text"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # Each time that a later step needs the text, Spark would expand its tokens again.
+    assert plan.count(", n't,  not)") == 1
+    assert df.first().text == "is not it"
